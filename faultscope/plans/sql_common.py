@@ -87,11 +87,10 @@ resume_events AS (
   FROM parsed WHERE is_resume AND ts IS NOT NULL
 ),
 incident_downtime AS (
-  SELECT f.asset_id, f.file_name, f.line_no, f.cause, f.event_ts,
-         (SELECT min(r.resume_ts) FROM resume_events r
-           WHERE r.asset_id = f.asset_id AND r.resume_ts > f.event_ts) AS resume_ts,
-         date_diff('microsecond', f.event_ts, resume_ts) / 6e7 AS downtime
-  FROM fault_events f
+  SELECT f.asset_id, f.file_name, f.line_no, f.cause, f.event_ts, r.resume_ts,
+         date_diff('microsecond', f.event_ts, r.resume_ts) / 6e7 AS downtime
+  FROM fault_events f ASOF LEFT JOIN resume_events r
+    ON f.asset_id = r.asset_id AND r.resume_ts > f.event_ts
 ),
 closed_incidents AS (
   SELECT * FROM incident_downtime WHERE resume_ts IS NOT NULL
