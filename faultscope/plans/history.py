@@ -20,7 +20,9 @@ from faultscope.operators.history import (
 )
 from faultscope.operators.series import trailing_mean as add_trailing_mean
 from faultscope.plans.sql_common import HISTORY_READ_CTE
+from faultscope.session import scratch_path
 from faultscope.sources import tables
+from faultscope.sources.files import read_history_csv, write_history_csv
 
 WINDOW = 5
 HOLDOUT_RATIO = 0.75
@@ -59,6 +61,13 @@ def history_order_check(spark: SparkSession, root: str) -> DataFrame:
     return out_of_order_rows(_history(spark, root))
 
 
+def history_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Typed history written as one CSV folder per cause and read back."""
+    path = scratch_path(spark, "history-csv")
+    write_history_csv(_history(spark, root), path)
+    return read_history_csv(spark, path)
+
+
 def history_series_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per series: rows, files, time range, downtime statistics, estimability."""
     return (_history(spark, root).groupBy(*HISTORY_KEYS)
@@ -208,6 +217,10 @@ DOWNTIME_MODELS_SQL = "WITH " + HISTORY_READ_CTE + """
 SELECT asset_id, cause, n, mean_x, mean_y, slope, mean_y - slope * mean_x AS intercept FROM history_models
 """
 
+HISTORY_ROUNDTRIP_SQL = "WITH " + HISTORY_READ_CTE + """
+SELECT * FROM history_read
+"""
+
 HISTORY_READ_SQL = "WITH " + HISTORY_READ_CTE + """
 SELECT * FROM history_read
 """
