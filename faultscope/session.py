@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -66,3 +67,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), "faultscope", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Jobs that run Python on executors (the stateful stream matcher) need the
+    package there.  It is zipped once per application into the shared
+    checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "faultscope", f"package-{app}")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir),
+                                  base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time
 from faultscope.operators.events import ERROR_WORD, POSITION, RESUME_WORD, is_resume_source
+from faultscope.session import ship_package
 from faultscope.streaming.sources import LATENESS, LATENESS_MICROS
 
 
@@ -141,6 +142,7 @@ def match_stream(lines: DataFrame) -> DataFrame:
     """Streaming, append mode: ``record = 'incident'`` rows are closed
     incidents, each emitted once; ``record = 'open'`` rows are the asset's
     current count of faults without any later resume."""
+    ship_package(lines.sparkSession)
     arrival = F.col("fetched_at").cast("timestamp")
     # Every fetched row must reach the watermark, events or not.  A filter
     # that does not mention the arrival time could be pushed below the

@@ -25,6 +25,7 @@ from faultscope.operators.intervals import bursts
 from faultscope.operators.events import POSITION
 from faultscope.plans.report import plain_number
 from faultscope.sources.files import read_report, write_report
+from faultscope.session import ship_package
 from faultscope.sources.store import write_parquet
 from faultscope.streaming import events as sev
 from faultscope.streaming.sinks import batch_log_sink, latest_per_key, read_log, with_retry, write_batch
@@ -47,6 +48,7 @@ ESTIMATE_SCHEMA = "cause string, last_event_ts timestamp_ntz, estimate double, a
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, batch_fn) -> StreamingQuery:
     use_rocksdb_state(df.sparkSession)
+    ship_package(df.sparkSession)
     return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
             .trigger(**trigger).foreachBatch(batch_fn).start())
 
