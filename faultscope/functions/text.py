@@ -5,13 +5,15 @@ Every function returns a ``Column`` built from Spark built-ins.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading log time: month-day-year then hour:minute:second, one or two digits
 # per field, two-digit year, the two tokens separated by one space and the
 # time followed by a space or the end of the line.
-LOG_TIME_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})( |\z)"
+LOG_TIME_PATTERN = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})( |\z)"
 
 # Fault cause: the first parenthesised run of ASCII letters, digits and underscores.
 FAULT_TAG_PATTERN = r"\(([A-Za-z0-9_]+)\)"
@@ -37,20 +39,33 @@ def _checked_timestamp(year: Column, month: Column, day: Column,
     return F.when(in_range, ts)
 
 
+def log_time_prefix(line: str | Column = "line") -> Column:
+    """The leading 'M-d-yy H:m:s' text of a log line, or null."""
+    return F.nullif(F.regexp_extract(_col(line), LOG_TIME_PATTERN, 1), F.lit(""))
+
+
+def time_from_prefix(prefix: str | Column) -> Column:
+    """The timestamp written in a ``log_time_prefix``; null when the fields
+    are not a valid calendar time.  Plain string splitting, no regex."""
+    p = _col(prefix)
+    date, clock = F.substring_index(p, " ", 1), F.substring_index(p, " ", -1)
+
+    def nth(text: Column, sep: str, i: int) -> Column:
+        return F.substring_index(F.substring_index(text, sep, i), sep, -1).cast("int")
+
+    return _checked_timestamp(nth(date, "-", 3) + 2000, nth(date, "-", 1), nth(date, "-", 2),
+                              nth(clock, ":", 1), nth(clock, ":", 2), nth(clock, ":", 3))
+
+
 def log_time(line: str | Column = "line") -> Column:
     """Event time at the start of a log line; null when it cannot be read.
 
     Two-digit years are read as 20yy.  Leading blanks, four-digit years and
-    impossible calendar values give null.
+    impossible calendar values give null.  Jobs over many lines project
+    ``log_time_prefix`` first and ``time_from_prefix`` after it, so the
+    regular expression runs once per line.
     """
-    line = _col(line)
-
-    def field(i: int) -> Column:
-        return F.regexp_extract(line, LOG_TIME_PATTERN, i).cast("int")
-
-    matched = line.rlike(LOG_TIME_PATTERN)
-    ts = _checked_timestamp(field(3) + 2000, field(1), field(2), field(4), field(5), field(6))
-    return F.when(matched, ts)
+    return time_from_prefix(log_time_prefix(line))
 
 
 def fault_tag(line: str | Column = "line") -> Column:
@@ -59,8 +74,13 @@ def fault_tag(line: str | Column = "line") -> Column:
 
 
 def contains_word(text: str | Column, word: str) -> Column:
-    """Case-insensitive substring test, anywhere in the text."""
-    return F.lower(_col(text)).contains(word.lower())
+    """Case-insensitive substring test, anywhere in the text.
+
+    The words tested are ASCII, and no other character lower-cases to an
+    ASCII letter, so an ASCII case-insensitive search is exact; it avoids
+    building a lower-cased copy of every line.
+    """
+    return _col(text).rlike("(?i)" + re.escape(word))
 
 
 def is_log_file(file_name: str | Column = "file_name") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time
+from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
 
 POSITION = ["asset_id", "file_name", "line_no"]
 
@@ -49,19 +49,23 @@ def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
     """
     is_log = is_log_file("file_name")
     is_source = is_resume_source("file_name", resume_marker)
-    ts = log_time("line")
-    tag = fault_tag("line")
     is_error = is_log & contains_word("line", error_word)
     is_resume = is_source & contains_word("line", resume_word)
+    # First projection: the two regular expressions, once per candidate line.
+    scanned = log_lines.where(is_log | is_source).select(
+        *POSITION, "fetched_at", "line",
+        is_error.alias("_error"), is_resume.alias("_resume"),
+        F.when(is_error | is_resume, log_time_prefix("line")).alias("_prefix"),
+        F.when(is_error, fault_tag("line")).alias("_tag"))
+    ts = time_from_prefix("_prefix")
     parsed = F.struct(
-        is_error.alias("is_error"),
-        is_resume.alias("is_resume"),
-        F.when(is_error | is_resume, ts).alias("ts"),
-        F.when(is_error, tag).alias("cause"),
-        F.when(is_error & (ts.isNull() | tag.isNull()), F.col("line")).alias("reject_line"),
+        F.col("_error").alias("is_error"),
+        F.col("_resume").alias("is_resume"),
+        ts.alias("ts"),
+        F.col("_tag").alias("cause"),
+        F.when(F.col("_error") & (ts.isNull() | F.col("_tag").isNull()), F.col("line")).alias("reject_line"),
     )
-    return (log_lines
-            .where(is_log | is_source)
+    return (scanned
             .select(*POSITION, "fetched_at", parsed.alias("p"))
             .groupBy(*POSITION)
             .agg(F.min("fetched_at").alias("first_fetched_at"),

@@ -7,9 +7,9 @@ windows over time buckets:
 
 1. Faults and resumes of one ``(asset, bucket)`` are ordered newest first and
    a running minimum of resume times gives each fault its in-bucket match.
-2. A small table of each bucket's first resume, windowed per asset over its
-   buckets, gives the first resume of any later bucket; it fills faults whose
-   bucket holds no later resume.
+2. A small table with one row per bucket (its first resume), windowed per
+   asset over its buckets, gives the first resume of any later bucket; it
+   fills faults whose bucket holds no later resume.
 
 No window partition holds more than one bucket of one asset, so a hot asset
 is spread over as many tasks as it has buckets, and the per-asset window runs
@@ -52,23 +52,24 @@ def match_resumes(faults: DataFrame, resumes: DataFrame, keys: list[str] | None
     newest_first = (Window.partitionBy(*keys, "_b")
                     .orderBy(F.col("_t").desc(), F.col("_kind").asc())
                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = (both.withColumn("_in", F.min("_r").over(newest_first))
-                 .where(F.col("_kind") == _FAULT))
-
-    bucket_first = (r.groupBy(*keys, "_b").agg(F.min("_r").alias("_first"))
-                    .withColumn("_kind", F.lit(_RESUME)))
-    fault_buckets = (f.select(*keys, "_b").distinct()
-                     .withColumn("_first", F.lit(None).cast("timestamp_ntz"))
-                     .withColumn("_kind", F.lit(_FAULT)))
-    later_buckets = (Window.partitionBy(*keys)
-                     .orderBy(F.col("_b").desc(), F.col("_kind").asc())
-                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    next_bucket = (fault_buckets.unionByName(bucket_first)
-                   .withColumn("_next", F.min("_first").over(later_buckets))
-                   .where(F.col("_kind") == _FAULT)
+    windowed = both.withColumn("_in", F.min("_r").over(newest_first))
+
+    # One row per (keys, bucket), aggregated from the windowed rows, which are
+    # already partitioned by (keys, bucket): no second pass over the inputs.
+    buckets = (windowed.groupBy(*keys, "_b")
+               .agg(F.min("_r").alias("_first"), F.max(F.col("_kind") == _FAULT).alias("_has_fault")))
+    later_buckets = (Window.partitionBy(*keys).orderBy(F.col("_b").desc())
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    next_bucket = (buckets.withColumn("_next", F.min("_first").over(later_buckets))
+                   .where(F.col("_has_fault"))
                    .select(*keys, "_b", "_next"))
 
-    matched = in_bucket.join(next_bucket, on=[*keys, "_b"], how="left")
+    # A null-safe key comparison adds no inferred not-null filter to one side,
+    # so both sides keep the same plan and share one scan of the inputs.
+    left = windowed.where(F.col("_kind") == _FAULT)
+    right = next_bucket.select(*[F.col(k).alias(f"_nb_{k}") for k in [*keys, "_b"]], "_next")
+    cond = [left[k].eqNullSafe(right[f"_nb_{k}"]) for k in [*keys, "_b"]]
+    matched = left.join(right, on=cond, how="left").drop(*[f"_nb_{k}" for k in [*keys, "_b"]])
     return (matched
             .withColumn(resume_ts, F.coalesce("_in", "_next"))
             .withColumn("downtime", minutes_between(fault_ts, resume_ts))

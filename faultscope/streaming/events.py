@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time
+from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
 from faultscope.operators.events import ERROR_WORD, POSITION, RESUME_WORD, is_resume_source
 from faultscope.session import ship_package
 from faultscope.streaming.sources import LATENESS, LATENESS_MICROS
@@ -41,16 +41,20 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     file or a timed resume line of a resume source, its time and cause."""
     is_log = is_log_file("file_name")
     is_source = is_resume_source("file_name")
-    ts = log_time("line")
-    tag = fault_tag("line")
     is_error = is_log & contains_word("line", ERROR_WORD)
     is_resume = is_source & contains_word("line", RESUME_WORD)
-    return lines.select(
+    scanned = lines.select(
         *POSITION, "fetched_at", *keep,
-        F.coalesce(is_error & ts.isNotNull() & tag.isNotNull(), F.lit(False)).alias("is_fault"),
-        F.coalesce(is_resume & ts.isNotNull(), F.lit(False)).alias("is_resume"),
-        F.when(is_error | is_resume, ts).alias("ts"),
-        F.when(is_error, tag).alias("cause"))
+        is_error.alias("_error"), is_resume.alias("_resume"),
+        F.when(is_error | is_resume, log_time_prefix("line")).alias("_prefix"),
+        F.when(is_error, fault_tag("line")).alias("_tag"))
+    ts = time_from_prefix("_prefix")
+    return scanned.select(
+        *POSITION, "fetched_at", *keep,
+        F.coalesce(F.col("_error") & ts.isNotNull() & F.col("_tag").isNotNull(), F.lit(False)).alias("is_fault"),
+        F.coalesce(F.col("_resume") & ts.isNotNull(), F.lit(False)).alias("is_resume"),
+        ts.alias("ts"),
+        F.col("_tag").alias("cause"))
 
 
 def event_positions(lines: DataFrame) -> DataFrame:
