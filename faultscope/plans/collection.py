@@ -14,6 +14,7 @@ from faultscope.functions.text import is_history_file, is_log_file, snapshot_lab
 from faultscope.operators.events import POSITION, first_fetch, is_resume_source
 from faultscope.session import scratch_path
 from faultscope.sources import tables
+from faultscope.sources.files import read_log_files
 from faultscope.sources.store import write_parquet
 
 MAX_PATTERNS = 10_000
@@ -160,3 +161,13 @@ FROM p
 """
 
 LOG_COLLECTION_SQL = LOG_INGEST_SNAPSHOT_SQL
+
+
+def ingest_log_files(spark: SparkSession, src: str, patterns: list[tuple[int, str]], store_path: str) -> DataFrame:
+    """Ingest raw log files copied as ``<src>/<asset>/<file>``: keep the
+    selected log files and store their lines by day.  The copy time of each
+    file stands for its fetch time; unreadable files are skipped."""
+    spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
+    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
+    lines = read_log_files(spark, src)
+    return ingest(lines, patterns, store_path)

@@ -36,3 +36,32 @@ def rows(df, digits=6):
             return tuple(v)
         return v
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=lambda r: [(x is None, str(x)) for x in r])
+
+
+def _sort_key(r):
+    return [(x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r]
+
+
+def same_rows(got, want, rel=1e-9):
+    """Order-free equality of row lists, floats compared with a tolerance."""
+    import math
+
+    def norm(v):
+        if isinstance(v, float) and math.isnan(v):
+            return None
+        return tuple(v) if isinstance(v, list) else v
+
+    a = sorted((tuple(norm(v) for v in r) for r in got), key=_sort_key)
+    b = sorted((tuple(norm(v) for v in r) for r in want), key=_sort_key)
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if len(x) != len(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True

@@ -125,3 +125,22 @@ def test_bucketed_positions_equal_a_plain_window(spark, medium):
     assert a.select(*key).exceptAll(b.select(*key)).count() == 0
     assert b.select(*key).exceptAll(a.select(*key)).count() == 0
     assert a.where(F.col("position") > F.col("series_rows")).count() == 0
+
+
+def test_history_csv_files_end_to_end(spark, tmp_path):
+    from faultscope.sources.files import list_files, read_history_files
+
+    folder = tmp_path / "hist" / "room-1"
+    folder.mkdir(parents=True)
+    for cause, values, last, _ in SAMPLES:
+        end = dt.datetime.strptime(last, "%Y-%m-%d %H:%M:%S")
+        body = "Date,downtime\r\n" + "".join(
+            f"{(end - dt.timedelta(days=len(values) - 1 - i)):%Y-%m-%d %H:%M:%S},{v}\r\n" for i, v in enumerate(values))
+        (folder / f"{cause}.event.csv").write_text(body + "\r\n\r\n", newline="")
+    (folder / "output.csv").write_text("cause, downtime\n", newline="")
+    listed = {r["file_name"] for r in list_files(spark, str(folder)).collect()}
+    assert "positioning touch sensor.event.csv" in listed and "output.csv" in listed
+    got = {r["cause"]: r["estimate"] for r in estimates(read_history_files(spark, str(tmp_path / "hist"))).collect()}
+    assert len(got) == len(SAMPLES)
+    for cause, _, _, expected in SAMPLES:
+        assert got[cause] == pytest.approx(expected, rel=1e-9)

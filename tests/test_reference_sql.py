@@ -1,12 +1,12 @@
 """Every job with reference SQL returns the same rows as DuckDB over the same tables."""
 
-import math
 import os
 
 import duckdb
 import pytest
 
 from faultscope.plans import collection, events_table, fleet, history, logs, report, store
+from tests.conftest import same_rows
 
 MODULES = [collection, events_table, fleet, history, logs, report, store]
 TABLES = ["log_lines", "log_files", "log_types", "history_rows", "incident_store", "events"]
@@ -14,18 +14,6 @@ JOBS = sorted((m.__name__.rsplit(".", 1)[1], name[:-4].lower()) for m in MODULES
               if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower()))
 
 
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, list):
-        return tuple(v)
-    return v
-
-
-def canonical(records):
-    return sorted((tuple(norm(v) for v in r) for r in records), key=lambda r: [(x is None, str(x)) for x in r])
-
-
 @pytest.fixture(scope="module")
 def duck(data_dir):
     root = os.path.join(data_dir, "sf0.01")
@@ -39,9 +27,9 @@ def duck(data_dir):
 @pytest.mark.parametrize("module,job", JOBS)
 def test_job_equals_reference_sql(spark, medium, duck, module, job):
     mod = next(m for m in MODULES if m.__name__.endswith("." + module))
-    got = canonical(getattr(mod, job)(spark, medium).collect())
-    want = canonical(duck.execute(getattr(mod, job.upper() + "_SQL")).fetchall())
-    assert got == want
+    got = getattr(mod, job)(spark, medium).collect()
+    want = duck.execute(getattr(mod, job.upper() + "_SQL")).fetchall()
+    assert same_rows(got, want)
 
 
 def test_every_reference_sql_is_checked():
