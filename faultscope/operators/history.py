@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.text import history_cause, history_date, history_downtime, is_history_file
+from faultscope.operators.series import prefix_aggregate
 
 HISTORY_KEYS = ["asset_id", "cause"]
 HISTORY_ORDER = ["event_ts", "file_name", "row_no"]
@@ -54,11 +55,12 @@ def history_rejects(history_rows: DataFrame) -> DataFrame:
                     reason.alias("reason")))
 
 
-def out_of_order_rows(history: DataFrame) -> DataFrame:
+def out_of_order_rows(history: DataFrame, rows_per_bucket: int = 4096) -> DataFrame:
     """Rows not later than some earlier row of the same file (by row number),
-    such as a tail appended twice, with the greatest earlier time."""
-    earlier = (Window.partitionBy("asset_id", "file_name").orderBy("row_no")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return (history.withColumn("prev_max_ts", F.max("event_ts").over(earlier))
+    such as a tail appended twice, with the greatest earlier time.  The
+    running maximum is a bucketed prefix aggregate over row-number ranges."""
+    bucketed = history.withColumn("_bucket", F.floor(F.col("row_no") / F.lit(rows_per_bucket)))
+    return (prefix_aggregate(bucketed, ["asset_id", "file_name"], "_bucket", ["row_no"], "event_ts", "max",
+                             "prev_max_ts")
             .where(F.col("event_ts") <= F.col("prev_max_ts"))
             .select("asset_id", "file_name", "row_no", "event_ts", "prev_max_ts"))

@@ -3,34 +3,36 @@ grouping faults into bursts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.text import minutes_between
+from faultscope.operators.series import prefix_aggregate
 
 MINUTES_PER_DAY = 1440.0
 
 
 def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "event_ts",
-                    end: str = "resume_ts", label: str = "cause") -> DataFrame:
+                    end: str = "resume_ts", label: str = "cause", bucket_unit: str = "DAY") -> DataFrame:
     """Merge intervals of each key that overlap or touch, directly or through
     a chain, into episodes.
 
     Intervals sharing an end point all contain it, so they are first reduced
-    to one row per ``(keys, end)``; only those rows are ordered per key, where
-    a running maximum of earlier ends starts a new episode whenever a start
-    lies beyond it.  Returns ``keys, start_ts, end_ts, minutes, n_incidents,
-    n_causes``.
+    to one row per ``(keys, end)``.  Ordered by start, a row opens a new
+    episode when it starts after every earlier end; the running maximum of
+    ends and the running count of openings are bucketed prefix aggregates
+    (``prefix_aggregate``), so no window holds a whole key.  Returns ``keys,
+    start_ts, end_ts, minutes, n_incidents, n_causes``.
     """
     by_end = (intervals.groupBy(*keys, F.col(end).alias("_end"))
               .agg(F.min(start).alias("_start"), F.count(F.lit(1)).alias("_n"),
-                   F.collect_set(label).alias("_labels")))
-    ordered = Window.partitionBy(*keys).orderBy("_start", "_end")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    marked = (by_end.withColumn("_reach", F.max("_end").over(earlier))
-              .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("_start") > F.col("_reach")), 1)
-                          .otherwise(0))
-              .withColumn("_episode", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+                   F.collect_set(label).alias("_labels"))
+              .withColumn("_bucket", F.date_trunc(bucket_unit, "_start")))
+    order = ["_start", "_end"]
+    reach = prefix_aggregate(by_end, keys, "_bucket", order, "_end", "max", "_reach")
+    marked = (reach.withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("_start") > F.col("_reach")), 1)
+                               .otherwise(0)))
+    marked = prefix_aggregate(marked, keys, "_bucket", order, "_new", "sum", "_episode", inclusive=True)
     return (marked.groupBy(*keys, "_episode")
             .agg(F.min("_start").alias("start_ts"), F.max("_end").alias("end_ts"),
                  F.sum("_n").cast("bigint").alias("n_incidents"),
@@ -55,16 +57,17 @@ def daily_downtime(episodes: DataFrame, keys: list[str], start: str = "start_ts"
 
 
 def bursts(faults: DataFrame, keys: list[str], ts: str = "event_ts", gap_minutes: int = 10,
-           label: str = "cause") -> DataFrame:
+           label: str = "cause", bucket_unit: str = "DAY") -> DataFrame:
     """Group faults into bursts separated by at least ``gap_minutes`` quiet
     minutes.  Faults at the same time are reduced to one row first."""
     per_time = (faults.groupBy(*keys, F.col(ts).alias("_t"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.collect_set(label).alias("_labels")))
-    ordered = Window.partitionBy(*keys).orderBy("_t")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("_t").over(ordered), F.col("_t"))
-    marked = (per_time.withColumn("_new", F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60_000_000)), 1)
-                                  .otherwise(0))
-              .withColumn("_burst", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
+                .agg(F.count(F.lit(1)).alias("_n"), F.collect_set(label).alias("_labels"))
+                .withColumn("_bucket", F.date_trunc(bucket_unit, "_t")))
+    prev = prefix_aggregate(per_time, keys, "_bucket", ["_t"], "_t", "max", "_prev")
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("_t"))
+    marked = prev.withColumn("_new", F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60_000_000)), 1)
+                             .otherwise(0))
+    marked = prefix_aggregate(marked, keys, "_bucket", ["_t"], "_new", "sum", "_burst", inclusive=True)
     return (marked.groupBy(*keys, "_burst")
             .agg(F.min("_t").alias("start_ts"), F.max("_t").alias("end_ts"),
                  F.sum("_n").cast("bigint").alias("n_faults"),

@@ -74,3 +74,31 @@ def previous_value(df: DataFrame, keys: list[str], value: str, position: str = "
     """Add ``out``: ``value`` of the row one position earlier, null for the first."""
     prev = df.select(*keys, (F.col(position) + 1).alias(position), F.col(value).alias(out))
     return df.join(prev, on=[*keys, position], how="left")
+
+
+def prefix_aggregate(df: DataFrame, keys: list[str], bucket: str, order: list[str | Column], value: str,
+                     how: str, out: str, inclusive: bool = False) -> DataFrame:
+    """Add ``out``: the running ``max`` or ``sum`` of ``value`` over the rows
+    of the same keys before each row (and the row itself with ``inclusive``).
+
+    ``bucket`` must not decrease along ``order``.  The running value is taken
+    within each ``(keys, bucket)`` and combined with the totals of the earlier
+    buckets from a table with one row per bucket, so no window holds more than
+    one bucket of a key.
+    """
+    agg = {"max": F.max, "sum": F.sum}[how]
+    order_cols = _order_columns(order)
+    end = Window.currentRow if inclusive else -1
+    local = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+             .rowsBetween(Window.unboundedPreceding, end))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (df.groupBy(*keys, bucket).agg(agg(value).alias("_bucket_total"))
+               .withColumn("_carried", agg("_bucket_total").over(earlier))
+               .drop("_bucket_total"))
+    within = df.withColumn("_within", agg(value).over(local))
+    joined = within.join(carried, on=[*keys, bucket], how="inner")
+    if how == "max":
+        combined = F.greatest("_carried", "_within")
+    else:
+        combined = F.coalesce("_carried", F.lit(0)) + F.coalesce("_within", F.lit(0))
+    return joined.withColumn(out, combined).drop("_carried", "_within")

@@ -70,3 +70,26 @@ def test_connected_components_small_graph(spark):
     edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("a", "d"), ("f", "g")], "src string, dst string")
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "f", "g": "f"}
+
+
+def test_bursts_match_a_sweep(spark, small):
+    from faultscope.operators.intervals import bursts
+
+    faults = logs.fault_events(spark, small)
+    got = rows(bursts(faults, ["asset_id"]).select("asset_id", "start_ts", "end_ts", "n_faults"))
+    by_asset = {}
+    for r in faults.select("asset_id", "event_ts").collect():
+        by_asset.setdefault(r[0], []).append(r[1])
+    want = []
+    for asset, times in by_asset.items():
+        times.sort()
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() >= 600:
+                want.append((asset, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.append((asset, start, prev, n))
+    assert got == sorted(want, key=lambda r: [(x is None, str(x)) for x in r])
