@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write ``df`` as Parquet.  With ``dynamic`` an overwrite replaces only the
-    partitions present in ``df`` and leaves the others in place."""
-    writer = df.write.mode(mode)
+                  mode: str = "errorifexists", dynamic: bool = False) -> None:
+    """Write ``df`` as Parquet to a new folder, or append with ``mode``.
+
+    With ``dynamic`` the write replaces only the partitions present in ``df``
+    and leaves the others in place: for tables a job keeps up to date itself.
+    """
+    writer = df.write.mode("overwrite" if dynamic else mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -18,8 +21,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and return it read back with the same schema
-    and column order: the lineage is cut, and a lost executor recomputes from
-    the written files, not from the sources."""
-    write_parquet(df, path, partition_by)
+    """Write ``df`` to the new folder ``path`` and return it read back with
+    the same schema and column order: the lineage is cut, and a lost executor
+    recomputes from the written files, not from the sources."""
+    write_parquet(df, path, partition_by, mode="errorifexists")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

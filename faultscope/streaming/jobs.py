@@ -64,7 +64,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def _replace_partitions(df: DataFrame, path: str, staging: str, partition_col: str) -> None:
     """Rewrite the partitions of ``path`` present in ``df``.  ``df`` may read
     ``path`` itself, so it is staged first."""
-    write_parquet(df, staging)
+    # A replayed batch rewrites the staging copy its first attempt made.
+    write_parquet(df, staging, mode="overwrite")
     staged = df.sparkSession.read.schema(df.schema).parquet(staging)
     write_parquet(staged, path, partition_by=[partition_col], dynamic=True)
 
@@ -231,9 +232,9 @@ def init_history(store: DataFrame, out: str) -> None:
     and the estimates of every series it holds at ``out``/estimates."""
     rows = store.select(*INCIDENT_KEY, "resume_ts", "downtime", "incident_id", "stored_at",
                         F.lit("store").alias("source"))
-    write_parquet(_merge_versions(rows), out + "/history", partition_by=["asset_id"])
+    write_parquet(_merge_versions(rows), out + "/history", partition_by=["asset_id"], mode="errorifexists")
     history = store.sparkSession.read.schema(HISTORY_SCHEMA).parquet(out + "/history")
-    write_parquet(_estimates_of(history), out + "/estimates", partition_by=["asset_id"])
+    write_parquet(_estimates_of(history), out + "/estimates", partition_by=["asset_id"], mode="errorifexists")
 
 
 def estimates_step(out: str, window: int = 5):
