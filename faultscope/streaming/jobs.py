@@ -221,7 +221,7 @@ def _merge_versions(rows: DataFrame) -> DataFrame:
 
 
 def _estimates_of(history: DataFrame, window: int = 5) -> DataFrame:
-    closed = history.where(F.col("resume_ts").isNotNull())
+    closed = history.where(F.col("resume_ts").isNotNull() & F.col("downtime").isNotNull())
     return (est.estimate_series(closed, ["asset_id", "cause"], ["event_ts"], "event_ts", ["event_ts"],
                                 window=window)
             .select("cause", F.col("event_ts").alias("last_event_ts"), "estimate", "asset_id"))
@@ -255,7 +255,7 @@ def estimates_step(out: str, window: int = 5):
         _replace_partitions(merged, history_path, f"{out}/_staging/history-{batch_id}", "asset_id")
 
         history = _read(spark, history_path, HISTORY_SCHEMA).join(assets, "asset_id", "left_semi")
-        closed = history.where(F.col("resume_ts").isNotNull()).join(series, ["asset_id", "cause"], "left_semi")
+        closed = history.join(series, ["asset_id", "cause"], "left_semi")
         refit = _estimates_of(closed, window)
         kept = (_read(spark, estimates_path, ESTIMATE_SCHEMA).join(assets, "asset_id", "left_semi")
                 .join(series, ["asset_id", "cause"], "left_anti"))
