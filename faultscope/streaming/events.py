@@ -9,8 +9,9 @@ The input is fetched log lines in fetch order, in micro-batches of any size.
   ``applyInPandasWithState``.  A match is emitted once the fetch watermark
   (latest fetch minus the lateness bound) has passed the resume: no earlier
   resume can arrive after that, so an emitted incident is never changed.
-  State holds only unmatched faults, resumes that can still close a fault,
-  and the positions seen within twice the lateness bound.
+  Refetched copies are dropped before it, in state keyed by line position
+  and kept for the lateness bound; the per-asset state holds only faults
+  not yet final and resumes that can still close a fault.
 """
 
 from __future__ import annotations
@@ -70,32 +71,21 @@ def event_positions(lines: DataFrame) -> DataFrame:
 MATCH_OUTPUT = ("record string, asset_id string, file_name string, line_no bigint, cause string, "
                 "event_us bigint, resume_us bigint, n_open bigint, oldest_open_us bigint")
 MATCH_STATE = ("pending array<struct<file_name: string, line_no: bigint, cause: string, event_us: bigint>>, "
-               "resumes array<bigint>, "
-               "seen array<struct<file_name: string, line_no: bigint, first_us: bigint>>")
+               "resumes array<bigint>")
 
 
 def _match_asset(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per asset: merge new event positions into the state and emit the
     faults whose first later resume is final."""
     (asset,) = key
-    if state.exists:
-        pending_s, resumes_s, seen_s = state.get
-    else:
-        pending_s, resumes_s, seen_s = [], [], []
+    pending_s, resumes_s = state.get if state.exists else ([], [])
     pending = pd.DataFrame([tuple(p) for p in pending_s], columns=["file_name", "line_no", "cause", "event_us"])
-    seen = pd.DataFrame([tuple(s) for s in seen_s], columns=["file_name", "line_no", "first_us"])
     resumes = np.array(list(resumes_s), dtype="int64")
 
     frames = [f for f in batches if len(f)]
     new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
     if len(new):
         new = new.sort_values("fetched_us").drop_duplicates(["file_name", "line_no"], keep="first")
-        if len(seen):
-            known = new.merge(seen[["file_name", "line_no"]], on=["file_name", "line_no"], how="left",
-                              indicator=True)["_merge"].eq("both").to_numpy()
-            new = new[~known]
-        seen = pd.concat([seen, new[["file_name", "line_no"]].assign(first_us=new["fetched_us"].to_numpy())],
-                         ignore_index=True)
         faults = new[new["is_fault"]]
         pending = pd.concat([pending, faults[["file_name", "line_no", "cause", "ts_us"]]
                              .rename(columns={"ts_us": "event_us"})], ignore_index=True)
@@ -129,12 +119,10 @@ def _match_asset(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
     if wm > 0:
         resumes = resumes[resumes > wm]
-        seen = seen[seen["first_us"] >= wm - LATENESS_MICROS]
-    if len(pending) or len(resumes) or len(seen):
+    if len(pending) or len(resumes):
         state.update((
             [(r.file_name, int(r.line_no), r.cause, int(r.event_us)) for r in pending.itertuples()],
-            [int(r) for r in resumes],
-            [(r.file_name, int(r.line_no), int(r.first_us)) for r in seen.itertuples()]))
+            [int(r) for r in resumes]))
         if len(waiting):
             state.setTimeoutTimestamp(max(int(waiting.min()) // 1000, state.getCurrentWatermarkMs() + 1))
     else:
@@ -159,7 +147,10 @@ def match_stream(lines: DataFrame) -> DataFrame:
               .select("asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
                       F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
                       F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"))
-              .where((F.col("fetched_us") - F.col("ts_us") <= F.lit(LATENESS_MICROS)) | arrived))
+              .where((F.col("fetched_us") - F.col("ts_us") <= F.lit(LATENESS_MICROS)) | arrived)
+              # Refetched copies are dropped here, in state keyed by line
+              # position, so the per-asset state below holds no seen-set.
+              .dropDuplicatesWithinWatermark(POSITION))
     matched = events.groupBy("asset_id").applyInPandasWithState(
         _match_asset, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return matched
