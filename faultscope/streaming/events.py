@@ -140,17 +140,20 @@ def match_stream(lines: DataFrame) -> DataFrame:
     # that does not mention the arrival time could be pushed below the
     # watermark, so each one also tests it (it is never null).
     arrived = F.col("_arrival").isNull()
-    events = (parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
+    parsed = (parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
                           .where(is_log_file("file_name") | is_resume_source("file_name") | arrived),
                           keep=("_arrival",))
-              .where(F.col("is_fault") | F.col("is_resume") | arrived)
               .select("asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
                       F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-                      F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"))
-              .where((F.col("fetched_us") - F.col("ts_us") <= F.lit(LATENESS_MICROS)) | arrived)
-              # Refetched copies are dropped here, in state keyed by line
-              # position, so the per-asset state below holds no seen-set.
-              .dropDuplicatesWithinWatermark(POSITION))
+                      F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us")))
+    is_event = F.col("is_fault") | F.col("is_resume")
+    too_late = is_event & (F.col("fetched_us") - F.col("ts_us") > F.lit(LATENESS_MICROS))
+    # Every line position of these files goes through the dedup, events or
+    # not, so a position counts as an event only if its first fetch is one;
+    # that state is keyed by position, not by asset.
+    events = (parsed.where(~too_late | arrived)
+              .dropDuplicatesWithinWatermark(POSITION)
+              .where(is_event | arrived))
     matched = events.groupBy("asset_id").applyInPandasWithState(
         _match_asset, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return matched
