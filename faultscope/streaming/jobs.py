@@ -29,12 +29,12 @@ from faultscope.session import ship_package
 from faultscope.sources.store import write_parquet
 from faultscope.streaming import events as sev
 from faultscope.streaming.sinks import batch_log_sink, latest_per_key, read_log, with_retry, write_batch
-from faultscope.streaming.sources import use_rocksdb_state
+from faultscope.streaming.sources import LATENESS, use_rocksdb_state
 
 DEDUP_SCHEMA = "asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, line string"
 EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, "
                 "is_fault boolean, is_resume boolean, ts timestamp_ntz, cause string")
-HOURLY_SCHEMA = "asset_id string, window_start timestamp_ntz, n_faults bigint, n_causes bigint"
+HOURLY_TABLE_SCHEMA = "window_start timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
 FAULT_TABLE_SCHEMA = "file_name string, line_no bigint, cause string, event_ts timestamp_ntz, asset_id string"
 BURST_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
 INCIDENT_LOG_SCHEMA = ("asset_id string, file_name string, line_no bigint, cause string, event_ts timestamp_ntz, "
@@ -96,47 +96,62 @@ def read_events(spark: SparkSession, out: str) -> DataFrame:
     return faults.unionByName(resumes)
 
 
-def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Fault positions and causes per asset and hour of fault time; a late
-    line updates its hour whenever it arrives."""
-    faults = (sev.parse_lines(lines.where(is_log_file("file_name"))).where("is_fault")
-              .withColumn("window_start", F.date_trunc("HOUR", "ts")))
-    counts = (faults.groupBy("asset_id", "window_start")
-              .agg(F.collect_set(F.struct("file_name", "line_no")).alias("_pos"),
-                   F.collect_set("cause").alias("_causes"))
-              .select("asset_id", "window_start", F.size("_pos").cast("bigint").alias("n_faults"),
-                      F.size("_causes").cast("bigint").alias("n_causes")))
-    return _start(counts, "hourly-fault-counts", checkpoint, trigger, "update", batch_log_sink(out))
+def _first_fetch_lines(lines: DataFrame) -> DataFrame:
+    """Log-file lines, each position once by its first fetch within the
+    lateness bound, parsed; a refetch later than that is an old line."""
+    arrival = F.col("fetched_at").cast("timestamp")
+    arrived = F.col("_arrival").isNull()
+    return (sev.parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
+                            .where(is_log_file("file_name") | arrived), keep=("_arrival",))
+            .dropDuplicatesWithinWatermark(POSITION))
 
 
-def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_log(spark, out, HOURLY_SCHEMA), ["asset_id", "window_start"])
-
-
-# bursts ---------------------------------------------------------------------
+def _fault_table_step(out: str, derive):
+    """Batch step: add the batch's new fault positions to the fault table
+    (partitioned by asset) and rebuild ``derive``'s table for touched assets."""
+    faults_path = out + "/faults"
 
-def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap_minutes: int = 10) -> StreamingQuery:
-    """Fault bursts per asset, recomputed for the assets a batch touches."""
-    faults_path, bursts_path = out + "/faults", out + "/bursts"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
+    def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         new = (df.where("is_fault").groupBy(*POSITION)
                .agg(F.min_by(F.struct("cause", "ts"), "fetched_at").alias("_p"))
                .select("file_name", "line_no", "_p.cause", F.col("_p.ts").alias("event_ts"), "asset_id"))
         touched = new.select("asset_id").distinct()
         old = _read(spark, faults_path, FAULT_TABLE_SCHEMA).join(touched, "asset_id", "left_semi")
-        merged = (old.unionByName(new).groupBy(*POSITION)
-                  .agg(F.min_by(F.struct("cause", "event_ts"), "event_ts").alias("_p"))
-                  .select("file_name", "line_no", "_p.cause", "_p.event_ts", "asset_id"))
+        known = old.select(*POSITION)
+        merged = old.unionByName(new.join(known, POSITION, "left_anti"))
         _replace_partitions(merged, faults_path, f"{out}/_staging/faults-{batch_id}", "asset_id")
         current = _read(spark, faults_path, FAULT_TABLE_SCHEMA).join(touched, "asset_id", "left_semi")
-        grouped = bursts(current, ["asset_id"], gap_minutes=gap_minutes)
-        _replace_partitions(grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id"),
-                            bursts_path, f"{out}/_staging/bursts-{batch_id}", "asset_id")
+        for name, table in derive(current).items():
+            _replace_partitions(table, f"{out}/{name}", f"{out}/_staging/{name}-{batch_id}", "asset_id")
+    return step
+
 
-    parsed = sev.parse_lines(lines.where(is_log_file("file_name")))
-    return _start(parsed, "fault-bursts", checkpoint, trigger, "append", batch)
+def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Fault positions and causes per asset and hour of fault time; a late
+    line updates its hour whenever it arrives."""
+    def derive(faults: DataFrame) -> dict:
+        counts = (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
+        return {"hourly": counts.select("window_start", "n_faults", "n_causes", "asset_id")}
+    return _start(_first_fetch_lines(lines), "hourly-fault-counts", checkpoint, trigger, "append",
+                  _fault_table_step(out, derive))
+
+
+def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    return _read(spark, out + "/hourly", HOURLY_TABLE_SCHEMA).select("asset_id", "window_start", "n_faults",
+                                                                     "n_causes")
+
+
+# bursts ---------------------------------------------------------------------
+
+def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap_minutes: int = 10) -> StreamingQuery:
+    """Fault bursts per asset, recomputed for the assets a batch touches."""
+    def derive(faults: DataFrame) -> dict:
+        grouped = bursts(faults, ["asset_id"], gap_minutes=gap_minutes)
+        return {"bursts": grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id")}
+    return _start(_first_fetch_lines(lines), "fault-bursts", checkpoint, trigger, "append",
+                  _fault_table_step(out, derive))
 
 
 def read_bursts(spark: SparkSession, out: str) -> DataFrame:
