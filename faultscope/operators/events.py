@@ -39,20 +39,23 @@ def first_fetch(log_lines: DataFrame) -> DataFrame:
 
 def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
                        resume_word: str = RESUME_WORD,
-                       resume_marker: str = RESUME_SOURCE_MARKER) -> DataFrame:
+                       resume_marker: str = RESUME_SOURCE_MARKER,
+                       all_files: bool = False) -> DataFrame:
     """Parse every line of log files and resume sources, once per position.
 
     Returns one row per position of those files with ``first_fetched_at`` and
     the parse of its first-fetched line: ``is_error``, ``is_resume``, ``ts``,
     ``cause`` and, only for error lines lacking a time or a cause,
-    ``reject_line`` holding the raw text.
+    ``reject_line`` holding the raw text; ``fetches`` counts its rows.  With
+    ``all_files`` every file is kept (lines of other files are not parsed).
     """
     is_log = is_log_file("file_name")
     is_source = is_resume_source("file_name", resume_marker)
     is_error = is_log & contains_word("line", error_word)
     is_resume = is_source & contains_word("line", resume_word)
     # First projection: the two regular expressions, once per candidate line.
-    scanned = log_lines.where(is_log | is_source).select(
+    kept = log_lines if all_files else log_lines.where(is_log | is_source)
+    scanned = kept.select(
         *POSITION, "fetched_at", "line",
         is_error.alias("_error"), is_resume.alias("_resume"),
         F.when(is_error | is_resume, log_time_prefix("line")).alias("_prefix"),
@@ -69,8 +72,9 @@ def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
             .select(*POSITION, "fetched_at", parsed.alias("p"))
             .groupBy(*POSITION)
             .agg(F.min("fetched_at").alias("first_fetched_at"),
-                 F.min_by("p", "fetched_at").alias("p"))
-            .select(*POSITION, "first_fetched_at", "p.*"))
+                 F.min_by("p", "fetched_at").alias("p"),
+                 F.count(F.lit(1)).alias("fetches"))
+            .select(*POSITION, "first_fetched_at", "fetches", "p.*"))
 
 
 def fault_events(positions: DataFrame) -> DataFrame:

@@ -93,23 +93,21 @@ def shared_resumes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_parse_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Per file: rows, positions, error lines, faults, rejects, resumes, repeats."""
-    lines = tables.log_lines(spark, root)
-    per_position = lines.groupBy(*ev.POSITION).agg(F.count(F.lit(1)).alias("_rows"))
-    volume = (per_position.groupBy("asset_id", "file_name")
-              .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("positions")))
-    pos = ev.classify_positions(lines)
+    """Per file: rows, positions, error lines, faults, rejects, resumes, repeats.
+
+    One aggregation per line position over all files (parsing only lines of
+    log files and resume sources), then one per file.
+    """
+    pos = ev.classify_positions(tables.log_lines(spark, root), all_files=True)
     has_time, has_cause = F.col("ts").isNotNull(), F.col("cause").isNotNull()
-    parsed = (pos.groupBy("asset_id", "file_name")
-              .agg(F.count(F.when(F.col("is_error"), 1)).alias("error_lines"),
-                   F.count(F.when(F.col("is_error") & has_time & has_cause, 1)).alias("faults"),
-                   F.count(F.when(F.col("is_error") & ~(has_time & has_cause), 1)).alias("rejects"),
-                   F.count(F.when(F.col("is_resume") & has_time, 1)).alias("resumes")))
-    counts = ["error_lines", "faults", "rejects", "resumes"]
-    return (volume.join(parsed, on=["asset_id", "file_name"], how="left")
-            .select("asset_id", "file_name", "rows", "positions",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-                    (F.col("rows") - F.col("positions")).alias("repeated_rows")))
+    return (pos.groupBy("asset_id", "file_name")
+            .agg(F.sum("fetches").alias("rows"),
+                 F.count(F.lit(1)).alias("positions"),
+                 F.count(F.when(F.col("is_error"), 1)).alias("error_lines"),
+                 F.count(F.when(F.col("is_error") & has_time & has_cause, 1)).alias("faults"),
+                 F.count(F.when(F.col("is_error") & ~(has_time & has_cause), 1)).alias("rejects"),
+                 F.count(F.when(F.col("is_resume") & has_time, 1)).alias("resumes"))
+            .withColumn("repeated_rows", F.col("rows") - F.col("positions")))
 
 
 def late_lines(spark: SparkSession, root: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
