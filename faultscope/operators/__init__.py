@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks of the fault and downtime jobs."""

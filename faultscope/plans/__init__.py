@@ -1,0 +1 @@
+"""Whole jobs, each a function of a session and the folder holding the tables."""

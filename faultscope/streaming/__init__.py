@@ -1,0 +1 @@
+"""Structured Streaming versions of the jobs and the one-minute refresh."""
