@@ -23,6 +23,7 @@ from faultscope.plans.sql_common import HISTORY_READ_CTE
 from faultscope.session import scratch_path
 from faultscope.sources import tables
 from faultscope.sources.files import read_history_csv, write_history_csv
+from faultscope.sources.store import materialize
 
 WINDOW = 5
 HOLDOUT_RATIO = 0.75
@@ -52,8 +53,9 @@ def history_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_validation(spark: SparkSession, root: str) -> DataFrame:
-    """History rows set aside because their time or downtime cannot be read."""
-    return history_rejects(tables.history_rows(spark, root))
+    """History rows set aside because their time or downtime cannot be read,
+    written to a quarantine table and returned from it."""
+    return materialize(history_rejects(tables.history_rows(spark, root)), scratch_path(spark, "history-rejects"))
 
 
 def history_order_check(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 The input is fetched log lines in fetch order, in micro-batches of any size.
 
-* ``dedup_positions`` and ``event_positions`` keep one state row per line
-  position (RocksDB-backed) with its first fetch, so a refetch in any later
-  batch changes nothing.
+* ``dedup_positions`` keeps one state row per line position (RocksDB-backed)
+  with its first fetch, so a refetch in any later batch changes nothing.
+* ``first_fetch_events`` emits each fault and resume position once, from a
+  dedup keyed by position that keeps its state for the lateness bound.
 * ``match_stream`` pairs faults with resumes per asset in
   ``applyInPandasWithState``.  A match is emitted once the fetch watermark
   (latest fetch minus the lateness bound) has passed the resume: no earlier
@@ -58,14 +59,29 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_tag").alias("cause"))
 
 
-def event_positions(lines: DataFrame) -> DataFrame:
-    """Streaming: per position of a log file or resume source, the parse of
-    its first-fetched line (update mode)."""
-    parsed = parse_lines(lines.where(is_log_file("file_name") | is_resume_source("file_name")))
-    p = F.struct("is_fault", "is_resume", "ts", "cause")
-    return (parsed.groupBy(*POSITION)
-            .agg(F.min("fetched_at").alias("first_fetched_at"), F.min_by(p, "fetched_at").alias("p"))
-            .select(*POSITION, "first_fetched_at", "p.*"))
+def first_fetch_events(lines: DataFrame) -> DataFrame:
+    """Streaming, append mode: each fault and resume position once, parsed
+    from its first fetch.
+
+    Every position of log files and resume sources passes a dedup keyed by
+    position (state kept for the lateness bound), so a position is an event
+    only if its first fetch is one; a copy fetched after the bound is a
+    refetch of an old line and dropped.
+    """
+    arrival = F.col("fetched_at").cast("timestamp")
+    # Filters also test the (never null) arrival time, so none is pushed
+    # below the watermark and every fetched row advances it.
+    arrived = F.col("_arrival").isNull()
+    parsed = parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
+                         .where(is_log_file("file_name") | is_resume_source("file_name") | arrived),
+                         keep=("_arrival",))
+    is_event = F.col("is_fault") | F.col("is_resume")
+    ts_us = F.unix_micros(F.col("ts").cast("timestamp"))
+    fetched_us = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    too_late = is_event & (fetched_us - ts_us > F.lit(LATENESS_MICROS))
+    return (parsed.where(~too_late | arrived)
+            .dropDuplicatesWithinWatermark(POSITION)
+            .where(is_event | arrived))
 
 
 MATCH_OUTPUT = ("record string, asset_id string, file_name string, line_no bigint, cause string, "
@@ -135,25 +151,10 @@ def match_stream(lines: DataFrame) -> DataFrame:
     incidents, each emitted once; ``record = 'open'`` rows are the asset's
     current count of faults without any later resume."""
     ship_package(lines.sparkSession)
-    arrival = F.col("fetched_at").cast("timestamp")
-    # Every fetched row must reach the watermark, events or not.  A filter
-    # that does not mention the arrival time could be pushed below the
-    # watermark, so each one also tests it (it is never null).
-    arrived = F.col("_arrival").isNull()
-    parsed = (parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
-                          .where(is_log_file("file_name") | is_resume_source("file_name") | arrived),
-                          keep=("_arrival",))
-              .select("asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
-                      F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-                      F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us")))
-    is_event = F.col("is_fault") | F.col("is_resume")
-    too_late = is_event & (F.col("fetched_us") - F.col("ts_us") > F.lit(LATENESS_MICROS))
-    # Every line position of these files goes through the dedup, events or
-    # not, so a position counts as an event only if its first fetch is one;
-    # that state is keyed by position, not by asset.
-    events = (parsed.where(~too_late | arrived)
-              .dropDuplicatesWithinWatermark(POSITION)
-              .where(is_event | arrived))
+    events = first_fetch_events(lines).select(
+        "asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
+        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
+        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"))
     matched = events.groupBy("asset_id").applyInPandasWithState(
         _match_asset, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return matched

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from faultscope.functions.text import is_log_file
 from faultscope.operators import estimate as est
 from faultscope.operators.incidents import INCIDENT_KEY
 from faultscope.operators.intervals import bursts
@@ -29,11 +28,11 @@ from faultscope.session import ship_package
 from faultscope.sources.store import write_parquet
 from faultscope.streaming import events as sev
 from faultscope.streaming.sinks import batch_log_sink, latest_per_key, read_log, with_retry, write_batch
-from faultscope.streaming.sources import LATENESS, use_rocksdb_state
+from faultscope.streaming.sources import use_rocksdb_state
 
 DEDUP_SCHEMA = "asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, line string"
-EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, "
-                "is_fault boolean, is_resume boolean, ts timestamp_ntz, cause string")
+EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, is_fault boolean, is_resume boolean, "
+                "ts timestamp_ntz, cause string")
 HOURLY_TABLE_SCHEMA = "window_start timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
 FAULT_TABLE_SCHEMA = "file_name string, line_no bigint, cause string, event_ts timestamp_ntz, asset_id string"
 BURST_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
@@ -83,29 +82,20 @@ def read_line_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_events(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Fault and resume positions, each parsed from its first fetch."""
-    return _start(sev.event_positions(lines), "events", checkpoint, trigger, "update", batch_log_sink(out))
+    """Fault and resume positions, each emitted once, parsed from its first fetch."""
+    events = sev.first_fetch_events(lines).select(*POSITION, "is_fault", "is_resume", "ts", "cause")
+    return _start(events, "events", checkpoint, trigger, "append", batch_log_sink(out))
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """Final events: one row per fault position and one per resume position."""
-    pos = latest_per_key(read_log(spark, out, EVENT_SCHEMA), POSITION)
+    pos = read_log(spark, out, EVENT_SCHEMA)
     faults = pos.where("is_fault").select(F.lit("fault").alias("kind"), *POSITION, "cause", "ts")
     resumes = pos.where("is_resume").select(F.lit("resume").alias("kind"), *POSITION,
                                             F.lit(None).cast("string").alias("cause"), "ts")
     return faults.unionByName(resumes)
 
 
-def _first_fetch_lines(lines: DataFrame) -> DataFrame:
-    """Log-file lines, each position once by its first fetch within the
-    lateness bound, parsed; a refetch later than that is an old line."""
-    arrival = F.col("fetched_at").cast("timestamp")
-    arrived = F.col("_arrival").isNull()
-    return (sev.parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
-                            .where(is_log_file("file_name") | arrived), keep=("_arrival",))
-            .dropDuplicatesWithinWatermark(POSITION))
-
-
 def _fault_table_step(out: str, derive):
     """Batch step: add the batch's new fault positions to the fault table
     (partitioned by asset) and rebuild ``derive``'s table for touched assets."""
@@ -134,7 +124,7 @@ def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: di
         counts = (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
         return {"hourly": counts.select("window_start", "n_faults", "n_causes", "asset_id")}
-    return _start(_first_fetch_lines(lines), "hourly-fault-counts", checkpoint, trigger, "append",
+    return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "append",
                   _fault_table_step(out, derive))
 
 
@@ -150,7 +140,7 @@ def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap
     def derive(faults: DataFrame) -> dict:
         grouped = bursts(faults, ["asset_id"], gap_minutes=gap_minutes)
         return {"bursts": grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id")}
-    return _start(_first_fetch_lines(lines), "fault-bursts", checkpoint, trigger, "append",
+    return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "append",
                   _fault_table_step(out, derive))
 
 
