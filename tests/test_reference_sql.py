@@ -14,9 +14,7 @@ JOBS = sorted((m.__name__.rsplit(".", 1)[1], name[:-4].lower()) for m in MODULES
               if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower()))
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    root = os.path.join(data_dir, "sf0.01")
+def duck_views(root):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
@@ -24,11 +22,17 @@ def duck(data_dir):
     return con
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_dir):
+    """The regular tables, and the small copy with nulls, repeated rows and keys."""
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.mark.parametrize("module,job", JOBS)
-def test_job_equals_reference_sql(spark, medium, duck, module, job):
+def test_job_equals_reference_sql(spark, tables_dir, module, job):
     mod = next(m for m in MODULES if m.__name__.endswith("." + module))
-    got = getattr(mod, job)(spark, medium).collect()
-    want = duck.execute(getattr(mod, job.upper() + "_SQL")).fetchall()
+    got = getattr(mod, job)(spark, tables_dir).collect()
+    want = duck_views(tables_dir).execute(getattr(mod, job.upper() + "_SQL")).fetchall()
     assert same_rows(got, want)
 
 
