@@ -5,6 +5,7 @@ Every function returns a ``Column`` built from Spark built-ins.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -25,6 +26,7 @@ HISTORY_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([0-9]{2}:[0-9]{2}:[0-9]{2}
 HISTORY_DOWNTIME_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 MICROS_PER_MINUTE = 60_000_000.0
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _col(c: str | Column) -> Column:
@@ -126,9 +128,36 @@ def history_downtime(text: str | Column = "downtime_text") -> Column:
     return F.when(trimmed.rlike(HISTORY_DOWNTIME_PATTERN), trimmed.cast("double"))
 
 
+def _interval_micros(interval: Column) -> Column:
+    """Microseconds in a day-time interval."""
+    days = F.extract(F.lit("DAY"), interval).cast("bigint")
+    hours = F.extract(F.lit("HOUR"), interval).cast("bigint")
+    minutes = F.extract(F.lit("MINUTE"), interval).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), interval)
+    return (((days * 24 + hours) * 60 + minutes) * 60_000_000 + seconds * 1_000_000).cast("bigint")
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Elapsed microseconds from ``start`` to ``end`` (wall-clock timestamps
+    without time zone).  Subtracting them gives an interval that no session
+    time zone or daylight-saving change affects."""
+    return _interval_micros(_col(end) - _col(start))
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
+    return micros_between(F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
+def from_epoch_micros(micros: str | Column) -> Column:
+    """The wall-clock timestamp ``micros`` microseconds after 1970-01-01."""
+    seconds = (_col(micros) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed minutes from ``start`` to ``end``, with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_MINUTE)
+    return micros_between(start, end) / F.lit(MICROS_PER_MINUTE)
 
 
 def snapshot_label(day: str | Column) -> Column:

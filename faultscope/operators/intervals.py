@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import minutes_between
+from faultscope.functions.text import micros_between, minutes_between
 from faultscope.operators.series import prefix_aggregate
 
 MINUTES_PER_DAY = 1440.0
@@ -64,7 +64,7 @@ def bursts(faults: DataFrame, keys: list[str], ts: str = "event_ts", gap_minutes
                 .agg(F.count(F.lit(1)).alias("_n"), F.collect_set(label).alias("_labels"))
                 .withColumn("_bucket", F.date_trunc(bucket_unit, "_t")))
     prev = prefix_aggregate(per_time, keys, "_bucket", ["_t"], "_t", "max", "_prev")
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("_t"))
+    gap = micros_between("_prev", "_t")
     marked = prev.withColumn("_new", F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60_000_000)), 1)
                              .otherwise(0))
     marked = prefix_aggregate(marked, keys, "_bucket", ["_t"], "_new", "sum", "_burst", inclusive=True)

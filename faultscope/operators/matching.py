@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import minutes_between
+from faultscope.functions.text import epoch_micros, minutes_between
 
 _FAULT, _RESUME = 0, 1
 
@@ -87,7 +87,7 @@ def resume_candidates(faults: DataFrame, resumes: DataFrame, horizon_hours: int
     """
     keys = keys or ["asset_id"]
     span = horizon_hours * 3600
-    bucket_of = lambda c: F.floor(F.unix_micros(F.col(c).cast("timestamp")) / F.lit(span * 1_000_000))
+    bucket_of = lambda c: F.floor(epoch_micros(c) / F.lit(span * 1_000_000))
     r = (resumes.where(F.col(resume_ts).isNotNull())
          .select(*keys, resume_ts).distinct()
          .withColumn("_b", bucket_of(resume_ts)))

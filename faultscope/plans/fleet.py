@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import minutes_between, subsystem
+from faultscope.functions.text import epoch_micros, minutes_between, subsystem
 from faultscope.operators.graph import connected_components
 from faultscope.operators.intervals import daily_downtime, merge_intervals
 from faultscope.operators.matching import match_resumes
@@ -97,7 +97,7 @@ def cooccurring_pairs(faults: DataFrame, minutes: int = COOCCURRENCE_MINUTES) ->
     """
     span = minutes * 60 * 1_000_000
     counted = (faults.groupBy("asset_id", "cause", "event_ts").agg(F.count(F.lit(1)).alias("n"))
-               .withColumn("_us", F.unix_micros(F.col("event_ts").cast("timestamp")))
+               .withColumn("_us", epoch_micros("event_ts"))
                .withColumn("_b", F.floor(F.col("_us") / F.lit(span))))
     a = counted.select("asset_id", "_b", F.col("cause").alias("cause_a"), F.col("_us").alias("_ua"),
                        F.col("n").alias("_na"))

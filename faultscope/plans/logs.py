@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import is_log_file, minutes_between
+from faultscope.functions.text import is_log_file, micros_between, minutes_between
 from faultscope.operators import events as ev
 from faultscope.operators.matching import match_resumes, resume_candidates as pair_candidates
 from faultscope.operators.templates import mine_templates
@@ -118,7 +118,7 @@ def late_lines(spark: SparkSession, root: str, late_after_seconds: int = LATE_AF
     kinds = F.explode(F.filter(F.array(F.when(fault, F.lit("fault")),
                                        F.when(F.col("is_resume"), F.lit("resume"))),
                                lambda k: k.isNotNull()))
-    delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("first_fetched_at"))
+    delay = micros_between("ts", "first_fetched_at")
     return (timed.where(delay > F.lit(late_after_seconds * 1_000_000))
             .select(kinds.alias("kind"), *ev.POSITION, F.col("ts").alias("event_ts"),
                     "first_fetched_at", minutes_between("ts", "first_fetched_at").alias("delay_minutes")))

@@ -25,7 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
+from faultscope.functions.text import (
+    contains_word,
+    epoch_micros,
+    fault_tag,
+    from_epoch_micros,
+    is_log_file,
+    log_time_prefix,
+    time_from_prefix,
+)
 from faultscope.operators.events import ERROR_WORD, POSITION, RESUME_WORD, is_resume_source
 from faultscope.session import ship_package
 from faultscope.streaming.sources import LATENESS, LATENESS_MICROS
@@ -68,7 +76,9 @@ def first_fetch_events(lines: DataFrame) -> DataFrame:
     only if its first fetch is one; a copy fetched after the bound is a
     refetch of an old line and dropped.
     """
-    arrival = F.col("fetched_at").cast("timestamp")
+    # The watermark runs on the fetch time as an instant whose epoch value
+    # equals the wall-clock micros, so it compares directly with event times.
+    arrival = F.timestamp_micros(epoch_micros("fetched_at"))
     # Filters also test the (never null) arrival time, so none is pushed
     # below the watermark and every fetched row advances it.
     arrived = F.col("_arrival").isNull()
@@ -76,8 +86,8 @@ def first_fetch_events(lines: DataFrame) -> DataFrame:
                          .where(is_log_file("file_name") | is_resume_source("file_name") | arrived),
                          keep=("_arrival",))
     is_event = F.col("is_fault") | F.col("is_resume")
-    ts_us = F.unix_micros(F.col("ts").cast("timestamp"))
-    fetched_us = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    ts_us = epoch_micros("ts")
+    fetched_us = epoch_micros("fetched_at")
     too_late = is_event & (fetched_us - ts_us > F.lit(LATENESS_MICROS))
     return (parsed.where(~too_late | arrived)
             .dropDuplicatesWithinWatermark(POSITION)
@@ -153,8 +163,8 @@ def match_stream(lines: DataFrame) -> DataFrame:
     ship_package(lines.sparkSession)
     events = first_fetch_events(lines).select(
         "asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
-        F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"))
+        epoch_micros("ts").alias("ts_us"),
+        epoch_micros("fetched_at").alias("fetched_us"))
     matched = events.groupBy("asset_id").applyInPandasWithState(
         _match_asset, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return matched
@@ -162,7 +172,7 @@ def match_stream(lines: DataFrame) -> DataFrame:
 
 def incidents_from_matches(matches: DataFrame) -> DataFrame:
     """Typed incidents from ``record = 'incident'`` rows of ``match_stream``."""
-    to_ts = lambda c: F.timestamp_micros(F.col(c)).cast("timestamp_ntz")
+    to_ts = from_epoch_micros
     return (matches.where(F.col("record") == "incident")
             .select("asset_id", "file_name", "line_no", "cause", to_ts("event_us").alias("event_ts"),
                     to_ts("resume_us").alias("resume_ts"),

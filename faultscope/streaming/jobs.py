@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from faultscope.functions.text import from_epoch_micros
 from faultscope.operators import estimate as est
 from faultscope.operators.incidents import INCIDENT_KEY
 from faultscope.operators.intervals import bursts
@@ -178,7 +179,7 @@ def read_incidents(spark: SparkSession, out: str) -> DataFrame:
 def read_open_faults(spark: SparkSession, out: str) -> DataFrame:
     latest = latest_per_key(_matches(spark, out).where(F.col("record") == "open"), ["asset_id"])
     return latest.where(F.col("n_open") > 0).select(
-        "asset_id", "n_open", F.timestamp_micros("oldest_open_us").cast("timestamp_ntz").alias("oldest_open_ts"))
+        "asset_id", "n_open", from_epoch_micros("oldest_open_us").alias("oldest_open_ts"))
 
 
 def daily_totals_step(out: str):

@@ -136,3 +136,20 @@ def test_log_text_round_trip_and_raw_files(spark, tmp_path):
     got = read_log_files(spark, str(tmp_path / "raw"), glob="*.log")
     assert rows(got.select("asset_id", "file_name", "line_no", "line")) == sorted(
         [("unit+7", "unit-a.log", i + 1, t) for i, t in enumerate(UNIT_A)], key=lambda r: [str(x) for x in r])
+
+
+def test_durations_ignore_session_time_zone(spark):
+    from faultscope.functions.text import epoch_micros, from_epoch_micros, minutes_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2025-03-09 02:46 does not exist in New York; wall-clock times must not care.
+        df = spark.createDataFrame([(ts("2025-03-09 02:46:52"), ts("2025-03-09 03:25:01"))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        (r,) = df.select(minutes_between("a", "b").alias("m"),
+                         from_epoch_micros(epoch_micros("a")).alias("back")).collect()
+        assert r["m"] == pytest.approx(38.15)
+        assert r["back"] == ts("2025-03-09 02:46:52")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
