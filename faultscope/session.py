@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps read as they are written,
 # adaptive execution to coalesce small shuffles, split skewed join partitions
@@ -43,24 +43,26 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
     executors share.  Only a local session without that setting falls back to
-    a fresh folder on this machine.
+    a fresh folder on this machine, the same one for the whole application.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="faultscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        if context.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="faultscope-")
+        root = _LOCAL_ROOTS[context.applicationId]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 
@@ -69,6 +71,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), "faultscope", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the shared scratch folder and read back, so that later
+    steps neither repeat the work nor depend on an executor's local disk."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -76,15 +86,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Jobs that run Python on executors (the stateful stream matcher) need the
-    package there.  It is zipped once per application into the shared
-    checkpoint folder and added with ``addPyFile``, as ``--py-files`` would.
+    package there.  It is zipped once per application on this machine and sent
+    with ``addPyFile``, as ``--py-files`` would.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "faultscope", f"package-{app}")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir),
-                                  base_dir=os.path.basename(package_dir))
-    spark.sparkContext.addPyFile(archive)
+    target = os.path.join(tempfile.mkdtemp(prefix="faultscope-package-"), os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(shutil.make_archive(
+        target, "zip", root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir)))
     _SHIPPED.add(app)

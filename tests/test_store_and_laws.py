@@ -93,3 +93,12 @@ def test_bursts_match_a_sweep(spark, small):
             n += 1
         want.append((asset, start, prev, n))
     assert got == sorted(want, key=lambda r: [(x is None, str(x)) for x in r])
+
+
+def test_components_of_a_long_path_and_a_hub(spark):
+    path = [(k, k + 1) for k in range(100, 140)]
+    hub = [(7, k) for k in range(1000, 1200)] + [(1100, 1)]
+    edges = spark.createDataFrame(path + hub + [(5, 5)], "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(k,) for k in (5, 7, 1, 1199, 100, 139)], "node bigint")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {5: 5, 7: 1, 1: 1, 1199: 1, 100: 100, 139: 100}
