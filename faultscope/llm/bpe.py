@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from faultscope.llm.corpus import documents
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 _WORD_END = "</w>"
 _CONTROLS = "\x1c\x1d\x1e\x1f"      # white space to Python, not to the vocabulary's patterns
 _SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+_ASCII_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")   # the vocabulary's own pattern
 
 
 class PairEncoder:
@@ -60,7 +61,7 @@ class PairEncoder:
         self._offsets = [0]
         for i in range(max(texts) + 1):
             self._offsets.append(self._offsets[-1] + len(texts.get(i, "")))
-        self._known: dict[str, tuple[str, str]] = {}
+        self._run = functools.lru_cache(REMEMBERED_WORDS)(self._encode_run)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether the merges leave the two tokens apart.
@@ -113,17 +114,27 @@ class PairEncoder:
                 choices.append(len(at_place[place + length]) if place + length < len(word) else 0)
         return ids
 
-    def _encode_run(self, run: str) -> list[int]:
-        """The ids of a text without white space."""
+    def _words(self, run: str) -> list[str]:
+        """The words of a text without white space, in the vocabulary's letters."""
+        if run.isascii() and run.isprintable():
+            return _ASCII_WORDS.findall(run.lower())
+        run = self._rules.normalizer.normalize_str(run)
+        return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(run)]
+
+    def _encode_run(self, run: str) -> tuple[str, str]:
+        """Ids and decoded text of a text without white space."""
+        word = run.rstrip(".,;:!?*$#%&")
+        if word != run and word[-1:].lower().isalpha():        # letters never join the punctuation after them
+            (ids, text), (end, end_text) = self._run(word), self._run(run[len(word):])
+            return f"{ids} {end}", f"{text} {end_text}"
         ids: list[int] = []
         for part in self._special.split(run) if "<|" in run else (run,):
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                part = self._rules.normalizer.normalize_str(part)
-                for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(part):
+                for word in self._words(part):
                     ids += self.encode_word(word)
-        return ids
+        return " ".join(map(str, ids)), self.decode(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' texts, separated by spaces as this vocabulary has no joining rule."""
@@ -131,19 +142,11 @@ class PairEncoder:
 
     def encode(self, text: str) -> tuple[str, str]:
         """The ids of a text as decimal numbers joined by spaces, and their decoded text."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        if len(self._beside) > REMEMBERED_WORDS:
             self._beside.clear()
         runs = _SPACES.split(text) if any(c in text for c in _CONTROLS) else text.split()
-        known, out = self._known, []
-        for run in runs:
-            both = known.get(run)
-            if both is None:
-                ids = self._encode_run(run)
-                both = known[run] = (" ".join(map(str, ids)), self.decode(ids))
-            out.append(both)
-        out = [x for x in out if x[0]] if "" in runs else out
-        return " ".join([x[0] for x in out]), " ".join([x[1] for x in out])
+        both = [self._run(run) for run in runs if run]
+        return " ".join([x[0] for x in both]), " ".join([x[1] for x in both])
 
 
 @functools.lru_cache(2)

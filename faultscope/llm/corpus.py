@@ -1,11 +1,9 @@
-"""The corpus tables and where intermediate results go."""
+"""The corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.session import scratch_path
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -15,14 +13,6 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "documents")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` written to the shared scratch folder and read back, so that later
-    steps neither repeat the work nor depend on an executor's local disk."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {c.lower() for c in rows.columns}

@@ -15,6 +15,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
@@ -23,42 +24,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from faultscope.llm.corpus import documents, stored
+from faultscope.llm.corpus import documents
+from faultscope.session import stored
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 BUCKETS = 1024
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 @functools.lru_cache(2)
-def _encoder(spec: str) -> Callable[[list[str]], list[bytes]]:
-    """Token ids of texts, as little-endian 32-bit numbers, by a byte-level BPE.
+def _encoder(spec: str) -> Callable[[str], bytes]:
+    """Token ids of a text, as little-endian 32-bit numbers, by a byte-level BPE.
 
-    Such a tokenizer never joins what lies on either side of a single space, so
-    the ids of each space-led word are looked up once and remembered."""
+    Such a tokenizer never joins what lies on either side of a single space or
+    line end, nor a word and the punctuation after it, so the ids of each part
+    are looked up once and remembered."""
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    known: dict[str, bytes] = {}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = []
-        for text in texts:
-            parts = _LONE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" ")
-            split.append([parts[0], *[" " + x for x in parts[1:]]])
-        new = list({x for parts in split for x in parts if x not in known})
-        for x, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[x] = b"".join(i.to_bytes(4, "little") for i in found.ids)
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+
+    @functools.lru_cache(REMEMBERED_WORDS)
+    def ids(part: str) -> bytes:
+        start, line_end, rest = part.partition("\n")
+        if line_end and start and rest and not start[-1].isspace() and not rest[0].isspace():
+            return ids(start) + ids("\n") + ids(rest)
+        word = part.rstrip(".,;:!?*$#%&")
+        if word != part and word[-1:].isalpha():
+            return ids(word) + ids(part[len(word):])
+        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    def encode(text: str) -> bytes:
+        parts = _LONE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" ")
+        return ids(parts[0]) + b"".join([ids(" " + x) for x in parts[1:]])
     return encode
 
 
@@ -70,9 +73,8 @@ def _pieces(spec: str, capacity: int, with_ids: bool):
             for row in range(0, len(batch), 256):
                 rows = []
                 part = batch[row:row + 256]
-                encoded = encode([x or "" for x in part.column(1).to_pylist()])
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoded, strict=True):
-                    ids += END_ID.to_bytes(4, "little")
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    ids = encode(text or "") + END_ID.to_bytes(4, "little")
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
                         end = start + ((total - start - 1) % capacity + 1)
