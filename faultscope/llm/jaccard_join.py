@@ -10,8 +10,9 @@ tokens they share one of their first n - ceil(0.8 n) + 1.  Three orders are used
 3. by descending hash; a candidate pair must also meet under both before its
    shingles are compared in full.
 
-A group of copies costs one node, and a group of near copies is first joined to
-one or two of its members; only pairs still apart are then listed.
+A group of copies costs one node.  Near copies are first compared with the text
+at their centre; those still apart are compared chunk by chunk inside tasks, and
+only what has different centres is listed as pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ SHINGLE = 5
 PERCENT = 80
 BUCKET_TOKENS = 3_000_000       # tokens that one task counts
 COMMON_SHARE = 200              # a token in one of so many sets comes last in the order
+CHUNK = 1000                    # sets of a chunk; a task compares two chunks
 SMALL_ROWS = 1_000_000          # tables of ids up to this size are broadcast
 
 
@@ -173,6 +175,70 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_similar, "a bigint, b bigint"))
 
 
+def _centres(postings: DataFrame) -> DataFrame:
+    """For each set the one that most of its tokens lead to (``set_id, centre``).
+
+    A token leads to the holder with the smallest share of tokens of its own,
+    which in a group of edited copies is the text closest to them all."""
+    best = postings.groupBy("token").agg(F.min(F.struct("own", "set_id")).alias("best"))
+    return (postings.join(best, "token").groupBy("set_id", F.col("best.set_id").alias("centre")).count()
+            .groupBy("set_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
+
+
+def _link_tile(key: tuple, rows: pa.Table) -> pa.Table:
+    """Links between sets of different groups in a tile of two chunks."""
+    first, second = key[1].as_py(), key[2].as_py()
+    ids, group, chunk = (rows[c].to_numpy() for c in ("set_id", "group", "chunk"))
+    sizes = np.array([len(x) // 8 for x in rows["tokens"].to_pylist()])
+    codes = np.unique(np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint64), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    held = np.zeros(codes.max() + 1, np.int32)
+    names, counts = np.unique(group, return_counts=True)
+    largest = names[counts.argmax()]                    # its members need not be compared with each other
+    a, b = [], []
+    for k in np.flatnonzero(group != largest):
+        own = codes[starts[k]:starts[k] + sizes[k]]
+        held[own] = 1
+        both = np.add.reduceat(held[codes], starts)
+        held[own] = 0
+        like = (100 * both >= PERCENT * (sizes + sizes[k] - both)) & (group != group[k])
+        like &= (chunk != chunk[k]) if first != second else True
+        a += [ids[k]] * int(like.sum())
+        b.append(ids[like])
+    b = np.concatenate(b) if b else np.zeros(0, np.int64)
+    return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())}).group_by(["a", "b"]).aggregate([])
+
+
+def _around_centres(apart: DataFrame, centres: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Links between sets of different groups that have the same centre."""
+    members = apart.select("set_id", "group").distinct().join(centres, "set_id")
+    chunks = members.groupBy("centre").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"),
+                                           F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
+    tiles = (members.join(chunks, "centre").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+             .select("set_id", "group", "centre", "chunk", F.least("chunk", "other").alias("first"),
+                     F.greatest("chunk", "other").alias("second")))
+    return tiles.join(tokens, "set_id").groupBy("centre", "first", "second").applyInArrow(_link_tile, "a bigint, b bigint")
+
+
+def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of tokens that still occur in more than one group."""
+    rows = (postings.drop("group").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .select("token", "set_id", "n", "own", F.coalesce("component", "set_id").alias("group")))
+    mixed = rows.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h").select("token")
+    return stored(rows.join(mixed, "token"), "apart")
+
+
+def _pairs(apart: DataFrame, centres: DataFrame) -> DataFrame:
+    """All pairs of sets of different groups and centres that share a token and are near enough in size."""
+    apart = stored(apart.join(centres, "set_id"), "apart")
+    other = apart.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("to"),
+                         F.col("centre").alias("around"))
+    return apart.withColumnRenamed("set_id", "a").join(other, "token").where(
+        (F.col("group") < F.col("to")) & (F.col("centre") != F.col("around"))
+        & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).select("a", "b").distinct()
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``n_shingles``, the size of
     its set of five-word shingles in lower case, and ``component_id``, the
@@ -205,33 +271,25 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     front = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1 - alone
     none = F.array().cast("array<bigint>")
     fronts = (sets.join(shared, "set_id", "left").join(usual, "set_id", "left")
-              .select("set_id", "n", F.when(front > 0, F.concat(
+              .select("set_id", "n", (alone / F.col("n")).alias("own"), F.when(front > 0, F.concat(
                   F.coalesce(F.slice(F.sort_array("shared"), F.lit(1), F.greatest(front, F.lit(0)).cast("int"))["token"], none),
                   F.coalesce("common", none))).alias("front")).where(F.size("front") > 0))
-    postings = stored(fronts.select("set_id", "n", F.explode("front").alias("token")), "postings")
-    ends = postings.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    postings = stored(postings.join(ends, "token"), "met")
-
-    # each set against the first and the last set that most of its tokens lead to
-    hubs = [postings.groupBy("set_id", F.col(end).alias("hub")).count().groupBy("set_id")
-            .agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")) for end in ("low", "high")]
-    stars = hubs[0].union(hubs[1]).select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).where("a <> b").distinct()
-    wanted = postings.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id").select("doc_id").distinct()
+    postings = stored(fronts.select("set_id", "n", "own", F.explode("front").alias("token")), "postings")
+    met = postings.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    apart = stored(postings.join(met, "token").select("token", "set_id", "n", "own", F.col("set_id").alias("group")), "met")
+    wanted = apart.select("set_id").distinct().join(sets.select("set_id", "doc_id"), "set_id").select("doc_id").distinct()
     tokens = stored(_by_id(named, wanted, "doc_id").select("doc_id", "text").mapInArrow(
         _tokens, "set_id bigint, tokens binary").dropDuplicates(["set_id"]), "tokens")
-    links = stored(_verified(stored(stars, "stars"), tokens), "links")
-    groups = component_links(links, "a", "b")
 
-    # what is still apart
-    apart = (postings.select("token", "set_id", "n").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("token", "set_id", "n", F.coalesce("component", "set_id").alias("group")))
-    mixed = apart.groupBy("token").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l < h").select("token")
-    apart = stored(apart.join(mixed, "token"), "apart")
-    other = apart.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("to"))
-    pairs = apart.withColumnRenamed("set_id", "a").join(other, "token").where(
-        (F.col("group") < F.col("to")) & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).select("a", "b").distinct()
-    more = _verified(stored(pairs, "pairs"), tokens)
-    groups = component_links(links.union(stored(more, "more-links")), "a", "b")
+    # first each set with its centre, then the groups around a centre that are still apart, then the rest
+    centres = stored(_centres(apart), "centres")
+    stars = centres.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
+    links = stored(_verified(stars, tokens), "links")
+    apart = _apart(apart, component_links(links, "a", "b"))
+    links = links.union(stored(_around_centres(apart, centres, tokens), "links"))
+    apart = _apart(apart, component_links(links, "a", "b"))
+    links = links.union(stored(_verified(stored(_pairs(apart, centres), "pairs"), tokens), "links"))
+    groups = component_links(links, "a", "b")
 
     ids = (sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
            .select("set_id", F.coalesce("component", "set_id").alias("group"), "doc_id"))
