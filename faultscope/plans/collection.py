@@ -15,7 +15,7 @@ from faultscope.operators.events import POSITION, first_fetch, is_resume_source
 from faultscope.session import scratch_path
 from faultscope.sources import tables
 from faultscope.sources.files import read_log_files
-from faultscope.sources.store import write_parquet
+from faultscope.sources.store import read_written, write_parquet
 
 MAX_PATTERNS = 10_000
 
@@ -81,22 +81,25 @@ def snapshot_lines(lines: DataFrame, patterns: list[tuple[int, str]]) -> DataFra
 
 
 def ingest(lines: DataFrame, patterns: list[tuple[int, str]], store_path: str) -> DataFrame:
-    """Write the snapshot partitioned by day, replacing only the days written,
-    and return the store.  Rerunning on the same input rewrites the same days
-    with the same rows."""
-    write_parquet(snapshot_lines(lines, patterns), store_path, partition_by=["snapshot_day"], dynamic=True)
+    """Add the positions that the store at ``store_path`` lacks, partitioned
+    by day, and return the store.  A stored position keeps its text and first
+    fetch time, so a run on other files of the same day, on a later fetch or on
+    the same input again changes no stored line."""
     schema = ("asset_id string, file_name string, line_no bigint, line string, "
               "first_fetched_at timestamp_ntz, snapshot_label string, snapshot_day date")
+    new, stored = snapshot_lines(lines, patterns), read_written(lines.sparkSession, store_path, schema)
+    if stored is not None:
+        new = new.join(stored.select(*POSITION), on=POSITION, how="left_anti")
+    write_parquet(new, store_path, partition_by=["snapshot_day"], mode="append")
     return (lines.sparkSession.read.schema(schema).parquet(store_path)
             .select(*POSITION, "line", "first_fetched_at", "snapshot_day", "snapshot_label"))
 
 
 def _fetched_lines(spark: SparkSession, root: str) -> DataFrame:
     # Files that vanish or cannot be decoded between listing and reading are
-    # skipped rather than failing the whole collection.
-    spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
-    return tables.log_lines(spark, root)
+    # skipped rather than failing the whole collection; other reads are not affected.
+    return (spark.read.schema(tables.SCHEMAS["log_lines"]).option("ignoreMissingFiles", "true")
+            .option("ignoreCorruptFiles", "true").parquet(tables.table_path(root, "log_lines")))
 
 
 def log_file_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +170,12 @@ def ingest_log_files(spark: SparkSession, src: str, patterns: list[tuple[int, st
     """Ingest raw log files copied as ``<src>/<asset>/<file>``: keep the
     selected log files and store their lines by day.  The copy time of each
     file stands for its fetch time; unreadable files are skipped."""
-    spark.conf.set("spark.sql.files.ignoreMissingFiles", "true")
-    spark.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
-    lines = read_log_files(spark, src)
-    return ingest(lines, patterns, store_path)
+    skip = ("spark.sql.files.ignoreMissingFiles", "spark.sql.files.ignoreCorruptFiles")
+    before = {name: spark.conf.get(name) for name in skip}
+    for name in skip:
+        spark.conf.set(name, "true")
+    try:
+        return ingest(read_log_files(spark, src), patterns, store_path)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -19,9 +19,13 @@ def plain_number(value: str | Column) -> Column:
     """A double as decimal text without an exponent ('20.1455223880597')."""
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    as_decimal = F.regexp_replace(F.regexp_replace(v.try_cast("decimal(38,15)").cast("string"), r"0+\z", ""),
-                                  r"\.\z", "")
-    return F.when(text.contains("E"), F.coalesce(as_decimal, text)).otherwise(text)
+    part = lambda k: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k)
+    power, digits = part(4).try_cast("int"), F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.when(F.length(whole) > power + 1, F.concat(
+        F.lit("."), F.substring(whole, power + 2, F.length(whole)))).otherwise(""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(part(1), F.when(power < 0, small).otherwise(large)))
 
 
 def latest_first(estimates: DataFrame, limit: int) -> DataFrame:

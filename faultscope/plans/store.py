@@ -14,7 +14,7 @@ from faultscope.plans import logs
 from faultscope.plans.sql_common import LOG_POSITIONS_CTE
 from faultscope.session import scratch_path
 from faultscope.sources import tables
-from faultscope.sources.store import materialize, write_parquet
+from faultscope.sources.store import materialize, read_written, write_parquet
 
 WINDOW = 5
 
@@ -90,10 +90,18 @@ def extract_new_incidents(lines: DataFrame, store: DataFrame, history_out: str,
     closed by a later run is appended then.
     """
     pos = ev.classify_positions(lines)
-    write_parquet(reject_lines(pos), quarantine_out, mode="append")
+    rejects = reject_lines(pos)
+    before = read_written(lines.sparkSession, quarantine_out, rejects.schema)
+    if before is not None:
+        rejects = rejects.join(before.select(*ev.POSITION), on=ev.POSITION, how="left_anti").select(*rejects.columns)
+    write_parquet(rejects, quarantine_out, mode="append")
     incidents = match_resumes(ev.fault_events(pos), ev.resume_events(pos).select("asset_id", "resume_ts"))
     added = inc.new_incidents(incidents, store)
-    staged = materialize(added, history_out + "-staged")
+    history = read_written(lines.sparkSession, history_out, added.schema)
+    if history is not None:
+        keys = ["asset_id", "cause", "event_ts"]
+        added = added.join(history.select(*keys), on=keys, how="left_anti").select(*added.columns)
+    staged = materialize(added, scratch_path(lines.sparkSession, "new-incidents"))
     write_parquet(staged, history_out, partition_by=["cause"], mode="append")
     return staged
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -26,3 +27,14 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     recomputes from the written files, not from the sources."""
     write_parquet(df, path, partition_by, mode="errorifexists")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any
+    other failure to read it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
