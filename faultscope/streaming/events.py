@@ -2,10 +2,10 @@
 
 The input is fetched log lines in fetch order, in micro-batches of any size.
 
-* ``dedup_positions`` keeps one state row per line position (RocksDB-backed)
-  with its first fetch, so a refetch in any later batch changes nothing.
-* ``first_fetch_events`` emits each fault and resume position once, from a
-  dedup keyed by position that keeps its state for the lateness bound.
+* ``dedup_positions`` and ``first_fetch_events`` keep one state row per line
+  position (RocksDB-backed), for good: a position is passed on once, in the
+  batch that brings it, by its earliest fetch there.  No later copy counts,
+  and no line is too late.
 * ``match_stream`` pairs faults with resumes per asset in
   ``applyInPandasWithState``.  A match is emitted once the fetch watermark
   (latest fetch minus the lateness bound) has passed the resume: no earlier
@@ -39,11 +39,21 @@ from faultscope.session import ship_package
 from faultscope.streaming.sources import LATENESS, LATENESS_MICROS
 
 
+def _new_positions(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Streaming, update mode: each position in the batch it first arrives
+    in, with ``values`` and ``fetched_at`` of its earliest fetch."""
+    # The current time is fixed per batch, also when a batch runs again, so a
+    # position is new exactly if its least batch time is this batch's.
+    now = F.current_timestamp()
+    firsts = rows.withColumn("_batch", now).groupBy(*POSITION).agg(
+        F.min("_batch").alias("_batch"), F.min("fetched_at").alias("fetched_at"),
+        F.min_by(F.struct(*values), "fetched_at").alias("_first"))
+    return firsts.where(F.col("_batch") == now).select(*POSITION, "fetched_at", "_first.*")
+
+
 def dedup_positions(lines: DataFrame) -> DataFrame:
-    """Streaming: each line position with its first fetch (update mode)."""
-    return (lines.groupBy(*POSITION)
-            .agg(F.min("fetched_at").alias("first_fetched_at"),
-                 F.min_by("line", "fetched_at").alias("line")))
+    """Streaming, update mode: each line position once, with its first fetch."""
+    return _new_positions(lines, ["line"]).withColumnRenamed("fetched_at", "first_fetched_at")
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -68,8 +78,14 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def first_fetch_events(lines: DataFrame) -> DataFrame:
-    """Streaming, append mode: each fault and resume position once, parsed
-    from its first fetch.
+    """Streaming, update mode: each fault and resume position once, parsed
+    from its first fetch, however late it arrives."""
+    read = lines.where(is_log_file("file_name") | is_resume_source("file_name"))
+    return _new_positions(parse_lines(read), ["is_fault", "is_resume", "ts", "cause"]).where("is_fault or is_resume")
+
+
+def _events_within_bound(lines: DataFrame) -> DataFrame:
+    """Streaming, append mode: the events that can still take part in a match.
 
     Every position of log files and resume sources passes a dedup keyed by
     position (state kept for the lateness bound), so a position is an event
@@ -161,7 +177,7 @@ def match_stream(lines: DataFrame) -> DataFrame:
     incidents, each emitted once; ``record = 'open'`` rows are the asset's
     current count of faults without any later resume."""
     ship_package(lines.sparkSession)
-    events = first_fetch_events(lines).select(
+    events = _events_within_bound(lines).select(
         "asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
         epoch_micros("ts").alias("ts_us"),
         epoch_micros("fetched_at").alias("fetched_us"))

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from faultscope.functions.text import from_epoch_micros
 from faultscope.operators import estimate as est
@@ -26,7 +25,7 @@ from faultscope.operators.events import POSITION
 from faultscope.plans.report import plain_number
 from faultscope.sources.files import read_report, write_report
 from faultscope.session import ship_package
-from faultscope.sources.store import write_parquet
+from faultscope.sources.store import read_written, write_parquet
 from faultscope.streaming import events as sev
 from faultscope.streaming.sinks import batch_log_sink, latest_per_key, read_log, with_retry, write_batch
 from faultscope.streaming.sources import use_rocksdb_state
@@ -55,10 +54,8 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str,
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that may not have been written yet (read as empty)."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    table = read_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def _replace_partitions(df: DataFrame, path: str, staging: str, partition_col: str) -> None:
@@ -78,14 +75,13 @@ def start_line_dedup(lines: DataFrame, out: str, checkpoint: str, trigger: dict)
 
 
 def read_line_dedup(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(read_log(spark, out, DEDUP_SCHEMA), POSITION).select(
-        *POSITION, "line", "first_fetched_at")
+    return read_log(spark, out, DEDUP_SCHEMA).select(*POSITION, "line", "first_fetched_at")
 
 
 def start_events(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Fault and resume positions, each emitted once, parsed from its first fetch."""
     events = sev.first_fetch_events(lines).select(*POSITION, "is_fault", "is_resume", "ts", "cause")
-    return _start(events, "events", checkpoint, trigger, "append", batch_log_sink(out))
+    return _start(events, "events", checkpoint, trigger, "update", batch_log_sink(out))
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
@@ -125,7 +121,7 @@ def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: di
         counts = (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
         return {"hourly": counts.select("window_start", "n_faults", "n_causes", "asset_id")}
-    return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "append",
+    return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "update",
                   _fault_table_step(out, derive))
 
 
@@ -141,7 +137,7 @@ def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap
     def derive(faults: DataFrame) -> dict:
         grouped = bursts(faults, ["asset_id"], gap_minutes=gap_minutes)
         return {"bursts": grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id")}
-    return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "append",
+    return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "update",
                   _fault_table_step(out, derive))
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from faultscope.plans import logs
 from faultscope.sources.tables import SCHEMAS
 from faultscope.streaming import jobs
@@ -66,3 +68,22 @@ def test_stream_dedup_keeps_first_fetch(spark, tmp_path):
     from faultscope.operators.events import first_fetch
 
     assert rows(jobs.read_line_dedup(spark, out)) == rows(first_fetch(table))
+
+
+@pytest.mark.parametrize("per_batch", [1, 6])
+def test_stream_events_take_each_position_once_by_its_first_fetch(spark, tmp_path, per_batch):
+    # Made-up fetches: a fault ten days late, a position rewritten at once, and
+    # an event and a plain line rewritten 25 days later.
+    day = lambda n: T0 + dt.timedelta(days=n)
+    table = [("a", "gantry.log", 1, day(0), f"{stamp(T0)} INFO started"),
+             ("a", "gantry.log", 1, day(1), f"{stamp(T0)} ERROR (GNT_1) rewritten"),
+             ("a", "gantry.log", 2, day(1), f"{stamp(T0)} ERROR (GNT_2) axis"),
+             ("a", "couch.log", 1, day(10), f"{stamp(T0)} ERROR (CP_1) late"),
+             ("a", "gantry.log", 2, day(26), f"{stamp(T0)} ERROR (GNT_3) rewritten"),
+             ("a", "gantry.log", 1, day(26), f"{stamp(T0)} ERROR (GNT_4) rewritten")]
+    landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
+    for k in range(0, len(table), per_batch):
+        spark.createDataFrame(table[k:k + per_batch], SCHEMAS["log_lines"]).coalesce(1).write.mode("append").parquet(landing)
+    jobs.start_events(line_stream(spark, landing, 1), out, cp, DRAIN).awaitTermination()
+    got = jobs.read_events(spark, out).select("kind", "file_name", "line_no", "cause", "ts")
+    assert rows(got) == [("fault", "couch.log", 1, "CP_1", T0), ("fault", "gantry.log", 2, "GNT_2", T0)]
