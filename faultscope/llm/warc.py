@@ -20,6 +20,7 @@ from faultscope.session import scratch_path, stored
 
 REVISIT_BYTES = 100           # smaller payloads are stored each time
 RECORDS_PER_FILE = 4000
+SMALL_REPEATS = 1_000_000     # up to so many repeated payloads are broadcast
 RANGE_CAPTURES = 100_000      # captures that one task merges
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 FIELDS = ("url_key", "captured_at", "page_id", "url", "record_type", "refers_to", "payload_bytes",
@@ -37,8 +38,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     rows = pages.select("page_id", "url", "captured_at", F.coalesce("html", F.lit("")).alias("body")).select(
         "*", F.sha2("body", 256).alias("digest"), F.octet_length("body").alias("size"))
-    again = (rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    again = stored(rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
+                   .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeats")
+    if again.count() <= SMALL_REPEATS:       # the payloads then stay where they are read
+        again = F.broadcast(again)
     revisit = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     block = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP), "body"))
