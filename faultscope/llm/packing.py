@@ -11,11 +11,10 @@ What remains is packed best-fit, longest first.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
-import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
@@ -30,45 +29,26 @@ from faultscope.session import stored
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 BUCKETS = 1024
-REMEMBERED_WORDS = 700_000
-
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# how the byte-level vocabulary splits a text, and its one special token
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 
 @functools.lru_cache(2)
-def _encoder(spec: str) -> Callable[[str], bytes]:
-    """Token ids of a text, as little-endian 32-bit numbers, by a byte-level BPE.
-
-    Such a tokenizer never joins what lies on either side of a single space or
-    line end, nor a word and the punctuation after it, so the ids of each part
-    are looked up once and remembered."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    @functools.lru_cache(REMEMBERED_WORDS)
-    def ids(part: str) -> bytes:
-        start, line_end, rest = part.partition("\n")
-        if line_end and start and rest and not start[-1].isspace() and not rest[0].isspace():
-            return ids(start) + ids("\n") + ids(rest)
-        word = part.rstrip(".,;:!?*$#%&")
-        if word != part and word[-1:].isalpha():
-            return ids(word) + ids(part[len(word):])
-        return array("I", tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-
-    def encode(text: str) -> bytes:
-        parts = _LONE_SPACE.split(text) if _UNEVEN.search(text) else text.split(" ")
-        return ids(parts[0]) + b"".join([ids(" " + x) for x in parts[1:]])
-    return encode
-
-
-def _pieces(spec: str, capacity: int, with_ids: bool):
+def _encoder(ranks: bytes) -> Callable[[str], bytes]:
+    """Token ids of a text, as little-endian 32-bit numbers, by the byte-level
+    vocabulary whose rank file is given."""
+    import tiktoken
+
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={SPECIAL: len(tokens)})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+
+
+def _pieces(ranks: bytes, capacity: int, with_ids: bool):
     """Cuts each document's ids, closed by ``END_ID``, into pieces; the first takes the odd length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(spec)
+        encode = _encoder(ranks)
         for batch in batches:
             for row in range(0, len(batch), 256):
                 rows = []
@@ -88,7 +68,7 @@ def _pieces(spec: str, capacity: int, with_ids: bool):
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS,
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS,
                  with_ids: bool = False) -> DataFrame:
     """The pieces of each row of ``docs`` (doc_id, text): place in the document,
     length and checksum, and with ``with_ids`` the ids themselves.
@@ -96,10 +76,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     Null and empty texts give one piece holding the end id.  Repeated rows and
     null ids are documents like any other; other columns are not read.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = file.read()
+    with open(ranks_file, "rb") as file:
+        ranks = file.read()
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pieces(spec, capacity, with_ids), schema)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pieces(ranks, capacity, with_ids), schema)
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -201,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place in the packed sequences."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(stored(token_pieces(docs, path), "pieces"))
 
 
