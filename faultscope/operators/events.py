@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
+from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time, log_time_prefix, time_from_prefix
 
 POSITION = ["asset_id", "file_name", "line_no"]
 
@@ -37,6 +37,25 @@ def first_fetch(log_lines: DataFrame) -> DataFrame:
             .select(*POSITION, "line", "first_fetched_at"))
 
 
+def overwritten_lines(log_lines: DataFrame, error_word: str = ERROR_WORD) -> DataFrame:
+    """The later texts of rewritten log files: one row per position and text
+    that differs from the first-fetched one, and whether it reports a fault.
+
+    Positions are compared by a hash of their lines first, so the text of the
+    few rewritten ones is all that is shuffled.
+    """
+    lines = log_lines.where(is_log_file("file_name"))
+    text_id = F.xxhash64("line")
+    rewritten = (lines.groupBy(*POSITION).agg(F.min(text_id).alias("_low"), F.max(text_id).alias("_high"))
+                 .where(F.col("_low") != F.col("_high")).select(*POSITION))
+    texts = (lines.join(rewritten, on=POSITION, how="left_semi")
+             .groupBy(*POSITION, "line").agg(F.min("fetched_at").alias("first_fetched_at")))
+    first = texts.groupBy(*POSITION).agg(F.min_by("line", "first_fetched_at").alias("_first"))
+    is_fault = contains_word("line", error_word) & log_time("line").isNotNull() & fault_tag("line").isNotNull()
+    return (texts.join(first, on=POSITION).where(F.col("line") != F.col("_first"))
+            .select(*POSITION, "line", "first_fetched_at", is_fault.alias("is_fault")))
+
+
 def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
                        resume_word: str = RESUME_WORD,
                        resume_marker: str = RESUME_SOURCE_MARKER,

@@ -7,10 +7,10 @@ matching them is a projection over the listing, not a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import is_history_file, is_log_file, snapshot_label
+from faultscope.functions.text import is_history_file, is_log_file, minutes_between, snapshot_label
 from faultscope.operators.events import POSITION, first_fetch, is_resume_source
 from faultscope.session import scratch_path
 from faultscope.sources import tables
@@ -112,6 +112,35 @@ def log_type_selection(spark: SparkSession, root: str) -> DataFrame:
     return select_log_types(tables.log_files(spark, root), load_patterns(tables.log_types(spark, root)))
 
 
+def fetch_waits(files: DataFrame, lines: DataFrame, patterns: list[tuple[int, str]]) -> DataFrame:
+    """Each listed change of a selected log file with the next fetch of that file.
+
+    A fetch is booked under the latest change before it, so only the earliest
+    fetch of each change leaves a task, however many lines a file has.
+    """
+    file = ["asset_id", "file_name"]
+    selected = (is_log_file("file_name") & ~F.col("path").endswith("/") & matches_any(patterns)) if patterns else F.lit(False)
+    changes = (files.where(selected & F.col("modified").isNotNull() & (F.coalesce("size", F.lit(1)) != 0))
+               .select("asset_id", "path", "file_name", "modified").distinct())
+    times = changes.groupBy(*file).agg(F.collect_set("modified").alias("times"))      # at most one per listing
+    booked = (lines.select(*file, "fetched_at").distinct().join(times, on=file)
+              .withColumn("modified", F.array_max(F.filter("times", lambda t: t <= F.col("fetched_at"))))
+              .groupBy(*file, "modified").agg(F.min("fetched_at").alias("fetched_at")))
+    later = Window.partitionBy(*file).orderBy(F.col("modified").desc())
+    waits = (changes.select(*file, "modified").distinct().join(booked, on=[*file, "modified"], how="left")
+             .withColumn("next_fetched_at", F.min("fetched_at").over(later)))
+    return (changes.join(waits, on=[*file, "modified"])
+            .select("asset_id", "path", "file_name", "modified", "next_fetched_at",
+                    minutes_between("modified", "next_fetched_at").alias("wait_minutes")))
+
+
+def collection_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long each change of a selected log file waited for its next fetch;
+    a change never fetched has no time."""
+    return fetch_waits(tables.log_files(spark, root), tables.log_lines(spark, root),
+                       load_patterns(tables.log_types(spark, root)))
+
+
 def log_ingest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Lines of selected log files stored by first-fetch day."""
     patterns = load_patterns(tables.log_types(spark, root))
@@ -165,6 +194,17 @@ FROM p
 
 LOG_COLLECTION_SQL = LOG_INGEST_SNAPSHOT_SQL
 
+COLLECTION_LAG_SQL = """
+WITH c AS (SELECT DISTINCT asset_id, path, file_name, modified FROM log_files
+           WHERE file_name LIKE '%.log' AND NOT path LIKE '%/' AND modified IS NOT NULL AND (size IS NULL OR size <> 0)
+             AND EXISTS (SELECT 1 FROM log_types t WHERE regexp_matches(file_name, t.pattern))),
+f AS (SELECT DISTINCT asset_id, file_name, fetched_at FROM log_lines)
+SELECT *, date_diff('microsecond', modified, next_fetched_at) / 6e7 AS wait_minutes
+FROM (SELECT c.asset_id, c.path, c.file_name, c.modified, min(f.fetched_at) AS next_fetched_at
+      FROM c LEFT JOIN f ON f.asset_id = c.asset_id AND f.file_name = c.file_name AND f.fetched_at >= c.modified
+      GROUP BY ALL)
+"""
+
 
 def ingest_log_files(spark: SparkSession, src: str, patterns: list[tuple[int, str]], store_path: str) -> DataFrame:
     """Ingest raw log files copied as ``<src>/<asset>/<file>``: keep the

@@ -150,10 +150,16 @@ def latest_per_cause(spark: SparkSession, root: str) -> DataFrame:
                     F.col("series_rows").alias("n_rows"), "trailing_mean"))
 
 
+def estimates_from(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The estimate of each series' latest fault from raw history CSV rows."""
+    numbered = est.with_positions(read_history(rows), HISTORY_KEYS, HISTORY_ORDER, "event_ts")
+    return est.latest_estimates(est.windowed(numbered, HISTORY_KEYS, "downtime", window), HISTORY_KEYS,
+                                ["event_ts", "date_text"])
+
+
 def estimates(spark: SparkSession, root: str, window: int = WINDOW) -> DataFrame:
     """Per series, the estimated downtime of its latest fault (window rows)."""
-    rows = windowed_history(spark, root, window)
-    return est.latest_estimates(rows, HISTORY_KEYS, ["event_ts", "date_text"])
+    return estimates_from(tables.history_rows(spark, root), window)
 
 
 def downtime_estimates(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,12 @@ def fault_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return materialize(rejects, scratch_path(spark, "fault-line-quarantine"))
 
 
+def overwritten_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that a rewritten log file put at a line position already fetched.
+    All other jobs use a position's first text, so faults among these are lost to them."""
+    return ev.overwritten_lines(tables.log_lines(spark, root))
+
+
 def resume_events(spark: SparkSession, root: str) -> DataFrame:
     """Resume times from lines of treatment files that mention resuming."""
     return ev.resume_events(positions(spark, root))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultscope.plans import history
 from faultscope.plans.sql_common import HISTORY_READ_CTE
 from faultscope.session import scratch_path
-from faultscope.sources.files import read_report, write_report
+from faultscope.sources.files import read_history_files, read_report, write_report
 
 RECENT = 5
 PAGE_ROWS = 5
@@ -67,6 +67,14 @@ def build_report(spark: SparkSession, root: str, path: str) -> DataFrame:
     return read_report(spark, path)
 
 
+def report_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The estimate job on plain files: reads the history CSVs
+    (``<cause>.event.csv``) in ``folder`` and writes the one-row report to
+    ``path`` (overwritten).  Without an estimable series the report is empty."""
+    write_report(format_report(latest_first(history.estimates_from(read_history_files(spark, folder)), 1)), path)
+    return read_report(spark, path)
+
+
 def downtime_report(spark: SparkSession, root: str) -> DataFrame:
     """The one-row report of the most recent fault's estimated downtime."""
     return build_report(spark, root, scratch_path(spark, "report"))

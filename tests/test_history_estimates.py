@@ -144,3 +144,8 @@ def test_history_csv_files_end_to_end(spark, tmp_path):
     assert len(got) == len(SAMPLES)
     for cause, _, _, expected in SAMPLES:
         assert got[cause] == pytest.approx(expected, rel=1e-9)
+    for _ in range(2):                  # a second run replaces the report
+        row, = report.report_folder(spark, str(folder), str(tmp_path / "report")).collect()
+        date, value = row["downtime"].split(" - ")
+        assert (row["cause"], date) == ("positioning touch sensor", "2022-12-17 07:29:56")
+        assert float(value) == pytest.approx(5399 / 268, rel=1e-9)

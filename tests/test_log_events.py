@@ -153,3 +153,16 @@ def test_durations_ignore_session_time_zone(spark):
         assert r["back"] == ts("2025-03-09 02:46:52")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_overwritten_lines(spark):
+    # log lines made up for the test
+    fault, plain = "01-06-25 08:00:00 ERROR (GNT) stopped", "01-06-25 08:00:00 INFO idle"
+    day = lambda d: dt.datetime(2025, 1, d)
+    rows = [("a", "x.log", 1, day(6), plain), ("a", "x.log", 1, day(7), fault), ("a", "x.log", 1, day(8), fault),
+            ("a", "x.log", 1, day(9), plain), ("a", "x.log", 1, day(9), plain + " "),
+            ("a", "x.log", 2, day(6), fault), ("a", "x.log", 2, day(7), fault),
+            ("a", "x.txt", 1, day(6), plain), ("a", "x.txt", 1, day(7), fault)]
+    lines = spark.createDataFrame(rows, "asset_id string, file_name string, line_no bigint, fetched_at timestamp_ntz, line string")
+    got = {(r.line_no, r.line, r.first_fetched_at, r.is_fault) for r in ev.overwritten_lines(lines).collect()}
+    assert got == {(1, fault, day(7), True), (1, plain + " ", day(9), False)}
