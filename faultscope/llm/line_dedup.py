@@ -1,14 +1,15 @@
-"""Removes lines that nearly repeat an earlier line of the corpus.
-
-Two lines are alike when one inserted, deleted or replaced word turns one into
-the other.  Each line emits a hash for every way to leave out one word, marked
-with its role: lines that agree but for the word at one place, and a shorter
-line that equals a longer one less a word, meet under the same key.  Under a
-key only the earliest line of the other role matters, so no pairs are listed.
-The match is verified on the words themselves.
-
-A line can only have such a partner if its first or its last half equals
-another line's; lines for which neither does, nearly all of them, emit nothing.
+"""Removes lines that repeat or nearly repeat an earlier line of the corpus.
+
+A line of any length goes when an earlier one has the same words.  Lines of
+``MIN_WORDS`` or more also go when an earlier one is alike: one inserted,
+deleted or replaced word turns one into the other.  Each emits a hash for every
+way to leave out one word, marked with its role: lines that agree but for the
+word at one place, and a shorter line that equals a longer one less a word, meet
+under the same key.  Under a key only the earliest line of the other role
+matters, so no pairs are listed.  The match is verified on the words themselves.
+
+A line can only be alike to another if its first or its last half
+equals that line's; lines for which neither does, nearly all of them, emit nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from faultscope.llm import words
 from faultscope.llm.corpus import documents
 from faultscope.session import stored
 
-MIN_WORDS = 5             # shorter lines stay: one word is too much of them
+MIN_WORDS = 5             # shorter lines only match whole: one word is too much of them
 SMALL_LINES = 1_000_000   # up to so many line numbers are broadcast
 SAME_PLACE, LONGER, SHORTER = 0, 1, 2
 
@@ -39,7 +40,7 @@ def _powers(n: int) -> np.ndarray:
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Row, line number and word hashes of every line of ``MIN_WORDS`` or more."""
+    """Row, line number and word hashes of every line that has words."""
     for row, _, data, bounds in words.slices(texts):
         inside, starts = words.word_starts(data, bounds)
         hashes = words.hash_words(data, inside, starts)
@@ -49,8 +50,7 @@ def _lines(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
         before = np.searchsorted(ends, bounds)          # line ends before each text
         cuts = np.flatnonzero(np.diff(line, prepend=-1) | np.diff(owner, prepend=-1))
         for a, b in zip(cuts, np.append(cuts[1:], len(starts))):
-            if b - a >= MIN_WORDS:
-                yield row + int(owner[a]), int(line[a] - before[owner[a]]), hashes[a:b]
+            yield row + int(owner[a]), int(line[a] - before[owner[a]]), hashes[a:b]
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(line) >= len(powers):
                     powers = _powers(2 * len(line))
                 prefix = _prefixes(line, powers)
-                rows.append((row, number, prefix[-1], _halves(prefix, len(line))))
+                rows.append((row, number, prefix[-1], _halves(prefix, len(line)) if len(line) >= MIN_WORDS else []))
             if rows:
                 row, number, whole, halves = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -180,9 +180,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with ``text`` less its repeated
     lines, and with their number as ``n_dropped``.
 
-    A line of five words or more goes when an earlier one, by doc_id and then
-    line, is at most one word's edit away; the corpus's first such line stays.
-    Shorter lines, null and empty texts stay as they are.  A null id comes
+    A line goes when an earlier one, by doc_id and then line, has the same
+    words or, if both have five words or more, is one word's edit away; the
+    corpus's first such line stays.  Blank lines, null and empty texts stay as
+    they are.  A null id comes
     before all others; rows that repeat an id and text are one document.
     """
     return _cleaned(docs.select("doc_id", "text")).select(

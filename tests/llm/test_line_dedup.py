@@ -18,8 +18,8 @@ def brute(rows):
     for i, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0)):
         for k, line in enumerate((text or "").split("\n")):
             w = line.split()
-            if len(w) >= 5:
-                if any(alike(w, x) for x in seen):
+            if w:
+                if any(w == x or min(len(w), len(x)) >= 5 and alike(w, x) for x in seen):
                     drops.add((i, text, k))
                 seen.append(w)
     for i, text in rows:
@@ -57,3 +57,10 @@ def test_columns_stay_and_copies_go(spark):
     assert left.columns == docs.columns
     assert sorted(map(tuple, left.collect())) == [(1, text, "x", 5), (3, "", "z", 7)]
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_match_whole(spark):
+    rows = [(1, "All rights reserved.\n\na b c d e f"), (2, "a b c d e f\n\nAll  rights reserved."), (3, "All rights\nreserved.")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, line_dedup.dedup_lines(docs).collect())) == [(1, rows[0][1], 0), (2, "", 2), (3, rows[2][1], 0)]
+    assert sorted(r.doc_id for r in line_dedup.without_repeats(docs).collect()) == [1, 3]
