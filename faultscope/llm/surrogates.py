@@ -29,7 +29,20 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w])"
-NUMBER = r"(?<![\w.])\+?\(?\d[\d ().-]{6,28}\d(?!\w)"          # cards, phones, accounts
+# Numbers end where no further digit follows, so decimals and addresses are not cut.
+END = r"(?!\w|\.\d)"
+CARD = r"(?:[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})" + END       # in groups; must pass the Luhn check
+PHONE = "(?:" + "|".join((
+    r"(?:\+?1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}", r"(?:\+?1[ .-])?\d{3}[.-]\d{3}[.-]\d{4}",
+    r"\+?1 \d{3} \d{3} \d{4}",
+    r"(?:\+|00)[1-9](?:[ ./()-]{0,3}\d){7,14}",                                   # with a country code
+    r"8 ?\(\d{3}\) ?\d{3}(?:[ -]?\d\d){2}", r"0[1-9](?:[ .-]\d\d){4}",
+    r"(?=(?:\D{0,2}\d){9})\(?0[1-9]\d{1,3}\)?[ /-]{1,3}\d{2,8}(?:[ -]\d{2,8}){0,4}",
+    r"(?<=(?i:phone|tel|telefon|teléfono|téléphone|mobile?|handy|cell|fax|телефон|тел)[.:]{0,2} {0,2})\(?\d(?:[ ./()-]{0,2}\d){6,14}")) + ")" + END
+IBAN = r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?\d[A-Z\d]{3}){0,4}(?: ?\d[A-Z\d]{0,2})?" + END
+DAY = r"(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])"
+ACCOUNT = rf"(?:(?<!\b0,)(?!{DAY}(?!\d))\d{{8,30}}|\d{{3}}-\d\d-\d{{4}})" + END
+NUMBER = rf"(?<![\w.+])(?<!\d[-/])(?:{CARD}|{PHONE}|{IBAN}|{ACCOUNT})"
 PERSON = r"\b(?:" + "|".join(n for names in GIVEN_NAMES for n in names) + r") \p{Lu}[\p{L}'-]+"
 ENTITY = "|".join((EMAIL, ADDRESS, NUMBER, PERSON))
 SMALL_ENTITIES = 500_000      # up to so many found entities are broadcast to their texts
@@ -40,6 +53,15 @@ def _entity_key(entity: Column) -> Column:
     return F.when(F.contains(entity, F.lit("@")), F.lower(entity)).otherwise(entity)
 
 
+def _is_entity(mention: Column) -> Column:
+    """False for digits grouped like a card's whose check digit is wrong."""
+    digits = F.reverse(F.regexp_replace(mention, r"\D", ""))
+    doubled = lambda d: F.when(d > 4, 2 * d - 9).otherwise(2 * d)
+    total = F.aggregate(F.transform(F.split(digits, "(?!^)(?!$)"), lambda d, k: F.when(k % 2 == 1, doubled(d.cast("int"))).otherwise(d.cast("int"))),
+                        F.lit(0), lambda a, b: a + b)
+    return F.when(mention.rlike(f"^{CARD}$"), total % 10 == 0).otherwise(True)
+
+
 def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), entity), 512)
     at = lambda k: F.conv(F.substring(F.repeat(digest, 8), k * 3 + 1, F.lit(4)), 16, 10).cast("int")
@@ -60,14 +82,16 @@ def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
     for names in GIVEN_NAMES:
         given = F.when(F.substring_index(entity, " ", 1).isin(*names),
                        F.get(F.array(*map(F.lit, names)), at(F.lit(1)) % len(names))).otherwise(given)
-    more = F.when(attempt > 3, F.substring(digest, 1, 12)).otherwise("")       # short ones may run out
+    # Short layouts may run out of surrogates: from the fourth redraw on they grow.
+    more = F.when(attempt > 3, F.substring(digest, 1, 12)).otherwise("")
+    longer = F.when(attempt > 3, redrawn(F.repeat(F.right(entity, F.lit(1)), 12))).otherwise("")
     return (F.when(F.contains(entity, F.lit("@")), F.concat(
         more, redrawn(F.substring_index(entity, "@", 1)), F.lit("@"), redrawn(F.regexp_extract(entity, r"@(.*)\.", 1)),
         F.regexp_extract(entity, r"\.[^.]*$", 0)))
         .when(entity.rlike(f"^{ADDRESS}$"), F.array_join(F.transform(
             F.sequence(F.lit(1), F.lit(4)), lambda k: (at(k) % 254 + 1).cast("string")), "."))
-        .when(given.isNotNull(), F.concat(given, F.lit(" "), redrawn(F.substring_index(entity, " ", -1))))
-        .otherwise(redrawn(entity)))
+        .when(given.isNotNull(), F.concat(given, F.lit(" "), redrawn(F.substring_index(entity, " ", -1)), longer))
+        .otherwise(F.concat(redrawn(entity), longer)))
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -91,7 +115,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """
     mentions = F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     found = stored(docs.select("text").where(F.regexp_like("text", F.lit(ENTITY))).select(
-        F.xxhash64("text").alias("text_id"), F.explode(mentions).alias("mention")).distinct(), "mentions")
+        F.xxhash64("text").alias("text_id"), F.explode(mentions).alias("mention")).distinct().where(_is_entity(F.col("mention"))), "mentions")
     found = found.withColumn("entity", _entity_key(F.col("mention")))
     table = surrogate_table(found.select("entity").distinct(), key)
     same_case = F.when((F.col("mention") != F.col("entity")) & (F.upper("mention") == F.col("mention")),
@@ -103,7 +127,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("row.text")
     new = F.array_join(F.zip_with(
         F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)),
-        lambda between, mention: F.concat(between, F.coalesce(F.element_at("surrogates", mention), F.lit("")))), "")
+        lambda between, mention: F.concat(between, F.coalesce(F.element_at("surrogates", mention), mention, F.lit("")))), "")
     return rows.select(*[F.when(F.col("surrogates").isNull(), text).otherwise(new).alias(c) if c == "text"
                          else F.col("row")[c].alias(c) for c in docs.columns])
 

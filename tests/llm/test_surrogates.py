@@ -24,3 +24,23 @@ def test_no_two_entities_share_a_surrogate(spark):
     entities = spark.range(400).selectExpr("concat(char(97 + id % 20), '@', char(97 + id div 20), '.de') entity")
     table = surrogates.surrogate_table(entities, "k").collect()
     assert len({r.surrogate for r in table}) == 400 and not {r.surrogate for r in table} & {r.entity for r in table}
+
+
+def test_only_personal_numbers_change(spark):
+    # Numbers made up for the test; the grouped cards are the usual test numbers.
+    clean = ["on 2024-01-15 or 20240115", "pi is 3.14159265", "from 1990 - 2005", "Intro ........ 7\n3 ........ 7", "1990 1991 1992 1993 1994",
+             "10 20 30 40 50 60", "4111 1111 1111 1112", "15.01.2024 12-30-2024", "a 0,12345678 b", "2024-01-15 10-20-30"]
+    private = ["4111 1111 1111 1111", "3782-822463-10005", "+1 (017) 555-7713", "555-010-4477", "+49 30 1234567", "030 12345678", "06 12 34 56 78",
+               "8 (999) 123-45-67", "9807915762804490", "123-45-6789", "DE89 3704 0044 0532 0130 00", "12345678"]
+    rows = [(k, f"See {x} there") for k, x in enumerate(clean + private)] + [(99, "Tel. 612 345 678")]
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").collect()}
+    assert [x for k, x in enumerate(clean) if new[k] != rows[k][1]] == []
+    for k, x in enumerate(private, len(clean)):
+        assert re.fullmatch("See " + re.sub("[A-Z]", "[A-Z]", re.sub(r"\d", r"\\d", re.escape(x))) + " there", new[k]) and x not in new[k], (x, new[k])
+    assert re.fullmatch(r"Tel\. \d{3} \d{3} \d{3}", new[99]) and new[99] != rows[-1][1]
+
+
+def test_a_full_layout_grows(spark):
+    entities = spark.range(90).selectExpr("concat(id div 10, ' - ', id % 10) entity")
+    table = surrogates.surrogate_table(entities, "k").collect()
+    assert len({r.surrogate for r in table}) == 90 and not {r.surrogate for r in table} & {r.entity for r in table}
