@@ -3,26 +3,23 @@
 The same entity gets the same surrogate everywhere, different ones never share
 one, and no surrogate is an entity that occurs in the texts; where the keyed
 choice breaks that, another is drawn.  A surrogate keeps its entity's
-punctuation, letter case and script, and a given name's gender.  All of it runs
-as DataFrame expressions.
+punctuation, letter case and script.  A person's names are replaced one by one,
+given names by others of their gender, so that a later mention by one name
+alone still points to the same person.  All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from faultscope.llm.corpus import documents
+from faultscope.llm.names import ALSO_WORDS, GIVEN_NAMES, NO_SURNAMES, any_of
 from faultscope.session import stored
 
-# Given names by gender and script; a name is replaced by another of its list.
-GIVEN_NAMES = (
-    ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nina", "Paula", "Sarah"),
-    ("Adam", "Daniel", "David", "James", "John", "Lukas", "Martin", "Paul", "Peter", "Thomas"),
-    ("Анна", "Елена", "Ирина", "Мария", "Ольга"),
-    ("Алексей", "Иван", "Михаил", "Павел", "Сергей"),
-)
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
              "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ")
@@ -43,7 +40,17 @@ IBAN = r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?\d[A-Z\d]{3}){0,4}(?: ?\d[A-
 DAY = r"(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])"
 ACCOUNT = rf"(?:(?<!\b0,)(?!{DAY}(?!\d))\d{{8,30}}|\d{{3}}-\d\d-\d{{4}})" + END
 NUMBER = rf"(?<![\w.+])(?<!\d[-/])(?:{CARD}|{PHONE}|{IBAN}|{ACCOUNT})"
-PERSON = r"\b(?:" + "|".join(n for names in GIVEN_NAMES for n in names) + r") \p{Lu}[\p{L}'-]+"
+NAME = r"(?<![\p{L}\p{N}])\p{Lu}(?:\p{L}+|['’]\p{Lu}\p{L}+)(?:-\p{Lu}\p{L}+)*"
+SURNAME = rf"(?!{any_of(NO_SURNAMES)}(?!\p{{L}})){NAME}"
+MORE = rf"(?: \p{{Lu}}\.){{0,2}} (?:(?:von|van|der|den|de|del|della|di|da|la|le|zu|bin|al) ){{0,3}}{SURNAME}"
+GIVEN = any_of([n for names in GIVEN_NAMES for n in names]) + r"(?!\p{L})"
+PERSON = r"(?=\p{Lu})(?<![\p{L}\p{N}])(?:" + "|".join((
+    rf"{GIVEN}(?:-\p{{Lu}}\p{{L}}+)?(?: {GIVEN}(?= \p{{Lu}}))?{MORE}",
+    # after a title, after a label, and under a letter
+    rf"(?<=(?<!\p{{L}})(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herrn?|Frau|Señora?|Sra?|Monsieur|Madame|Mme|Mlle)\.? )(?:\p{{Lu}}\. )?{SURNAME}(?:{MORE})?",
+    rf"(?<=(?:^|[\n.;,|] ?)(?:Name|Full name|Contact|Patient|Customer|Signed|Nom|Nombre|Имя|ФИО) ?: ?){SURNAME}(?:{MORE}){{1,2}}",
+    rf"(?<=(?i:regards|sincerely|yours|wishes|cheers|thanks|grüßen|grüße|cordialement|saludos|atentamente|уважением),? ?\n{{1,2}})"
+    rf"{SURNAME}(?:{MORE}){{0,2}}(?= *(?:\n|$))")) + ")"
 ENTITY = "|".join((EMAIL, ADDRESS, NUMBER, PERSON))
 SMALL_ENTITIES = 500_000      # up to so many found entities are broadcast to their texts
 
@@ -78,10 +85,6 @@ def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
     def redrawn(text: Column) -> Column:
         return F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda k: letter(text, k)), "")
 
-    given = F.lit(None).cast("string")
-    for names in GIVEN_NAMES:
-        given = F.when(F.substring_index(entity, " ", 1).isin(*names),
-                       F.get(F.array(*map(F.lit, names)), at(F.lit(1)) % len(names))).otherwise(given)
     # Short layouts may run out of surrogates: from the fourth redraw on they grow.
     more = F.when(attempt > 3, F.substring(digest, 1, 12)).otherwise("")
     longer = F.when(attempt > 3, redrawn(F.repeat(F.right(entity, F.lit(1)), 12))).otherwise("")
@@ -90,10 +93,24 @@ def _surrogate(entity: Column, key: str, attempt: Column) -> Column:
         F.regexp_extract(entity, r"\.[^.]*$", 0)))
         .when(entity.rlike(f"^{ADDRESS}$"), F.array_join(F.transform(
             F.sequence(F.lit(1), F.lit(4)), lambda k: (at(k) % 254 + 1).cast("string")), "."))
-        .when(given.isNotNull(), F.concat(given, F.lit(" "), redrawn(F.substring_index(entity, " ", -1)), longer))
         .otherwise(F.concat(redrawn(entity), longer)))
 
 
+def _given_names(key: str) -> Column:
+    """A map of each given name to the next of its list in an order that ``key`` decides."""
+    pairs = []
+    for names in GIVEN_NAMES:
+        order = sorted(names, key=lambda n: hashlib.sha256(f"{key}|{n}".encode()).digest())
+        pairs += zip(order, order[1:] + order[:1])
+    return F.str_to_map(F.lit(",".join(map(":".join, pairs))), F.lit(","), F.lit(":"))
+
+
+def _renamed(text: Column, surrogates: Column, kept: list[str]) -> Column:
+    """``text`` with each name that has a surrogate replaced, but for those ``kept``."""
+    return F.array_join(F.zip_with(F.split(text, NAME, -1), F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), lambda between, name: F.concat(
+        between, F.coalesce(F.when(~name.isin(kept), F.element_at(surrogates, name)), name, F.lit("")))), "")
+
+
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for distinct entities, free of collisions."""
     draw = lambda rows: rows.withColumn("surrogate", _surrogate(F.col("entity"), key, F.col("attempt")))
@@ -116,18 +133,24 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     mentions = F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
     found = stored(docs.select("text").where(F.regexp_like("text", F.lit(ENTITY))).select(
         F.xxhash64("text").alias("text_id"), F.explode(mentions).alias("mention")).distinct().where(_is_entity(F.col("mention"))), "mentions")
-    found = found.withColumn("entity", _entity_key(F.col("mention")))
-    table = surrogate_table(found.select("entity").distinct(), key)
+    person = ~F.col("mention").rlike(r"[@\d]")
+    found = found.select("text_id", person.alias("person"), F.explode(
+        F.when(person, F.regexp_extract_all("mention", F.lit(NAME), F.lit(0))).otherwise(F.array("mention"))).alias("mention")).distinct()
+    found = stored(found.withColumn("entity", _entity_key(F.col("mention"))).withColumn(
+        "given", F.when(F.col("person"), F.element_at(_given_names(key), F.col("mention")))), "entities")
+    table = surrogate_table(found.where("given is null").select("entity").distinct(), key)
     same_case = F.when((F.col("mention") != F.col("entity")) & (F.upper("mention") == F.col("mention")),
                        F.upper("surrogate")).otherwise(F.col("surrogate"))
-    by_text = found.join(table, "entity").groupBy("text_id").agg(
-        F.map_from_entries(F.collect_set(F.struct("mention", same_case.alias("surrogate")))).alias("surrogates"))
+    by_text = found.join(table, "entity", "left").groupBy("text_id").agg(F.max("person").alias("named"), F.map_from_entries(
+        F.collect_set(F.struct("mention", F.coalesce("given", same_case).alias("surrogate")))).alias("surrogates"))
     by_text = F.broadcast(by_text) if found.count() <= SMALL_ENTITIES else by_text
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("text_id")).join(by_text, "text_id", "left")
     text = F.col("row.text")
     new = F.array_join(F.zip_with(
         F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)),
-        lambda between, mention: F.concat(between, F.coalesce(F.element_at("surrogates", mention), mention, F.lit("")))), "")
+        lambda between, mention: F.concat(
+            F.when(F.col("named"), _renamed(between, F.col("surrogates"), ALSO_WORDS)).otherwise(between),
+            F.coalesce(F.element_at("surrogates", mention), F.when(F.col("named"), _renamed(mention, F.col("surrogates"), [""])), mention, F.lit("")))), "")
     return rows.select(*[F.when(F.col("surrogates").isNull(), text).otherwise(new).alias(c) if c == "text"
                          else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -44,3 +44,19 @@ def test_a_full_layout_grows(spark):
     entities = spark.range(90).selectExpr("concat(id div 10, ' - ', id % 10) entity")
     table = surrogates.surrogate_table(entities, "k").collect()
     assert len({r.surrogate for r in table}) == 90 and not {r.surrogate for r in table} & {r.entity for r in table}
+
+
+def test_persons_keep_one_surrogate_by_any_name(spark):
+    # Persons made up for the test.
+    rows = [(1, "Michael Brown met Olivia Jones. Then Brown left, and Olivia stayed. Will it rain?"), (2, "Ask Dr. Ngozi Okafor. Okafor knows."),
+            (3, "Name: Olu Adeyemi\nBest regards,\nXin Zhao"), (4, "Anna The End. The Brown bear."), (5, "Анна Смирнова и Смирнова, Will O'Neil's")]
+    new = {r.doc_id: r.text for r in surrogates.replace_entities(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").collect()}
+    word = r"([^\W\d_]+)"
+    m = re.fullmatch(rf"{word} {word} met {word} {word}\. Then {word} left, and {word} stayed\. Will it rain\?", new[1])
+    assert m and m[2] == m[5] != "Brown" and m[3] == m[6] != "Olivia" and m[1] in surrogates.GIVEN_NAMES[1] and m[4] != "Jones"
+    m = re.fullmatch(rf"Ask Dr\. {word} {word}\. {word} knows\.", new[2])
+    assert m and m[2] == m[3] != "Okafor" and m[1] != "Ngozi"
+    assert re.fullmatch(rf"Name: {word} {word}\nBest regards,\n{word} {word}", new[3]) and not re.search("Olu|Adeyemi|Xin|Zhao", new[3])
+    assert new[4] == rows[3][1]
+    m = re.fullmatch(rf"{word} {word} и {word}, {word} \w'\w+'s", new[5])
+    assert m and m[2] == m[3] != "Смирнова" and m[1] in surrogates.GIVEN_NAMES[2] and "Neil" not in new[5]
