@@ -11,12 +11,9 @@ What remains is packed best-fit, longest first.
 
 from __future__ import annotations
 
-import base64
-import functools
-import os
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,37 +21,24 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from faultscope.llm.corpus import documents
+from faultscope.llm.tokens import encoder, read_ranks
 from faultscope.session import stored
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 BUCKETS = 1024
-# how the byte-level vocabulary splits a text, and its one special token
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = "<|endoftext|>"
-
-
-@functools.lru_cache(2)
-def _encoder(ranks: bytes) -> Callable[[str], bytes]:
-    """Token ids of a text, as little-endian 32-bit numbers, by the byte-level
-    vocabulary whose rank file is given."""
-    import tiktoken
-
-    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=tokens, special_tokens={SPECIAL: len(tokens)})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 def _pieces(ranks: bytes, capacity: int, with_ids: bool):
     """Cuts each document's ids, closed by ``END_ID``, into pieces; the first takes the odd length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks)
+        encode = encoder(ranks)
         for batch in batches:
             for row in range(0, len(batch), 256):
                 rows = []
                 part = batch[row:row + 256]
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encode(text or "") + END_ID.to_bytes(4, "little")
+                    ids = encode(text or "").tobytes() + END_ID.to_bytes(4, "little")
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
                         end = start + ((total - start - 1) % capacity + 1)
@@ -68,7 +52,7 @@ def _pieces(ranks: bytes, capacity: int, with_ids: bool):
     return run
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKENS,
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS,
                  with_ids: bool = False) -> DataFrame:
     """The pieces of each row of ``docs`` (doc_id, text): place in the document,
     length and checksum, and with ``with_ids`` the ids themselves.
@@ -76,8 +60,6 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKE
     Null and empty texts give one piece holding the end id.  Repeated rows and
     null ids are documents like any other; other columns are not read.
     """
-    with open(ranks_file, "rb") as file:
-        ranks = file.read()
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pieces(ranks, capacity, with_ids), schema)
 
@@ -181,8 +163,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place in the packed sequences."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(stored(token_pieces(docs, path), "pieces"))
+    return pack(stored(token_pieces(docs, read_ranks(tokenizer_dir)), "pieces"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
