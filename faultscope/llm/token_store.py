@@ -120,20 +120,10 @@ def read_block(block: bytes) -> tuple[int, int, list[int | None], np.ndarray, np
             unpack_words(tokens, total).astype("<u4"))
 
 
-def _tokenise(ranks: bytes):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(ranks), END_ID.to_bytes(4, "little")
-        for batch in batches:
-            for row in range(0, len(batch), 256):
-                part = batch[row:row + 256]
-                ids = [encode(text or "").tobytes() + end for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
-    return run
-
-
-def _blocks(block_ids: int):
-    """The documents of a sorted part, block by block."""
+def _blocks(ranks: bytes, block_ids: int):
+    """Encodes the documents of a sorted part into blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(ranks)
         part, before, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, tokens = [], []
 
@@ -142,9 +132,9 @@ def _blocks(block_ids: int):
                 [pa.array([write_block(doc_ids, tokens, part, before)], pa.binary())], names=["block"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0), batch.column(1), strict=True):
+            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 doc_ids.append(doc_id.as_py())
-                tokens.append(np.frombuffer(ids.as_py(), "<u4"))
+                tokens.append(np.append(encode(text.as_py() or ""), np.uint32(END_ID)))
                 size += len(tokens[-1])
                 if size >= block_ids:
                     yield block()
@@ -159,12 +149,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None, b
     ``END_ID``, to files at the new folder ``path``, in ascending order of doc_id.
 
     A null text is empty.  Rows without an id come first; rows that repeat one
-    are kept, in order of their ids.  Other columns are not read.
+    stand side by side.  Other columns are not read.
     """
-    ids = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _tokenise(read_ranks(tokenizer_dir)), "doc_id bigint, ids binary")
-    (ids.repartitionByRange("doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", "ids")
-     .mapInArrow(_blocks(block_ids), "block binary").select(F.col("block").cast("string").alias("value"))
+    keys = [F.col("doc_id"), F.xxhash64("text")]         # the second deals out an id that many rows have
+    (docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .mapInArrow(_blocks(read_ranks(tokenizer_dir), block_ids), "block binary").select(F.col("block").cast("string").alias("value"))
      .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path))
 
 

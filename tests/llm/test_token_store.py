@@ -45,7 +45,10 @@ def test_documents_come_back_in_order(spark, small, odd_docs, tokenizer_dir, tmp
         got = sorted(ts.read_tokens(spark, str(tmp_path / str(k))).collect(), key=lambda r: r.start)
         want = [(r.doc_id, np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4").tobytes())
                 for r in docs.select("doc_id", "text").collect()]
-        assert [(r.doc_id, r.ids) for r in got] == sorted(want, key=lambda r: (r[0] is not None, r))
+        order = lambda r: (r[0] is not None, r)
+        assert sorted(((r.doc_id, r.ids) for r in got), key=order) == sorted(want, key=order)
+        ids = [(r.doc_id is not None, r.doc_id) for r in got]
+        assert ids == sorted(ids)
         at = 0
         for r in got:
             assert (r.start, r.n_tokens) == (at, len(r.ids) // 4)
