@@ -31,6 +31,7 @@ from faultscope.session import scratch_path
 # Width of the numbers in a word by its selector, from 1 on; then the escape.
 WIDTHS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 ESCAPE = len(WIDTHS) + 1
+COUNTS = np.array([0, *(60 // w for w in WIDTHS), 1], np.uint8)
 HEAD = 9                        # words: part, ids before, ids, documents, and the sections' sizes
 SEPARATOR = "".join(map(chr, range(1, 9)))
 BLOCK_IDS = 1 << 17             # a block ends with the document that reaches so many
@@ -47,23 +48,27 @@ def pack_words(numbers: np.ndarray) -> np.ndarray:
         numbers = np.insert(numbers, wide + 1, numbers[wide] >> np.uint64(60))
         wide = wide + np.arange(len(wide))
     n = len(numbers)
+    padded = np.concatenate([numbers, np.zeros(63, np.uint64)])
+    width = np.ones(len(padded), np.uint8)            # the selector that each number needs
+    for w in WIDTHS[:-1]:
+        width += padded >= np.uint64(1 << w)
+    widest = {1: width}                               # among so many numbers from each place on
+    for count in (2, 4, 8, 16, 32):
+        half = widest[count // 2]
+        widest[count] = np.maximum(half[:-count // 2], half[count // 2:])
     selector = np.full(n, len(WIDTHS), np.uint8)
     for s in range(len(WIDTHS) - 1, 0, -1):           # ever narrower and more numbers
-        width, count = WIDTHS[s - 1], 60 // WIDTHS[s - 1]
-        broad = np.concatenate([[0], np.cumsum(numbers >= np.uint64(1 << width))])
-        at = np.arange(n)
-        selector[broad[np.minimum(at + count, n)] == broad[at]] = s
-    selector[wide] = ESCAPE
-    counts = np.array([0, *(60 // w for w in WIDTHS), 1])[selector]
-    # an escaped number stands alone, so no word may reach over it
-    step, starts, at = (np.arange(n) + counts).tolist(), [], 0
+        count = 60 // WIDTHS[s - 1]
+        part = 1 << count.bit_length() - 1
+        np.copyto(selector, s, where=np.maximum(widest[part][:n], widest[part][count - part:count - part + n]) <= s)
+    selector[wide] = ESCAPE                           # an escaped number stands alone, so no word may reach over it
+    step, starts, at = COUNTS[selector].tobytes(), [], 0
     while at < n:
         starts.append(at)
-        at = step[at]
+        at += step[at]
     starts = np.array(starts, np.int64)
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([numbers, np.zeros(60, np.uint64)])
     for s in np.unique(chosen):
         own = np.flatnonzero(chosen == s)
         width, count = (60, 1) if s == ESCAPE else (WIDTHS[s - 1], 60 // WIDTHS[s - 1])
@@ -75,7 +80,7 @@ def pack_words(numbers: np.ndarray) -> np.ndarray:
 def unpack_words(words: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` numbers in ``words``."""
     selector = (words >> np.uint64(60)).astype(np.int64)
-    counts = np.array([0, *(60 // w for w in WIDTHS), 1])[selector]
+    counts = COUNTS[selector].astype(np.int64)
     starts = np.cumsum(counts) - counts
     out = np.zeros(int(counts.sum()), np.uint64)
     for s in np.unique(selector):
