@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import epoch_micros, minutes_between, subsystem
+from faultscope.functions.text import epoch_micros, from_epoch_micros, minutes_between, subsystem
 from faultscope.operators.graph import connected_components
 from faultscope.operators.intervals import daily_downtime, merge_intervals
 from faultscope.operators.matching import match_resumes
@@ -88,25 +88,30 @@ def fault_recurrence_24h(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("share", F.col("n_recurring") / F.col("n_closed")))
 
 
-def cooccurring_pairs(faults: DataFrame, minutes: int = COOCCURRENCE_MINUTES) -> DataFrame:
+def cooccurring_pairs(faults: DataFrame, minutes: int = COOCCURRENCE_MINUTES, known: str | None = None) -> DataFrame:
     """Fault pairs of one asset with different causes at most ``minutes`` apart.
 
     Faults are first counted per ``(asset, cause, time)``; each count row then
     meets only rows of its own and the neighbouring time buckets of the same
-    asset, and a pair's weight is the product of the counts.
+    asset, and a pair's weight is the product of the counts.  With ``known``, a
+    boolean column, pairs of two known faults are left out.  ``last_ts`` is the
+    later of the two times.
     """
     span = minutes * 60 * 1_000_000
-    counted = (faults.groupBy("asset_id", "cause", "event_ts").agg(F.count(F.lit(1)).alias("n"))
+    n_known = F.count_if(F.col(known)) if known else F.lit(0)
+    counted = (faults.groupBy("asset_id", "cause", "event_ts").agg(F.count(F.lit(1)).alias("n"), n_known.alias("k"))
                .withColumn("_us", epoch_micros("event_ts"))
                .withColumn("_b", F.floor(F.col("_us") / F.lit(span))))
     a = counted.select("asset_id", "_b", F.col("cause").alias("cause_a"), F.col("_us").alias("_ua"),
-                       F.col("n").alias("_na"))
+                       F.col("n").alias("_na"), F.col("k").alias("_ka"))
     b = (counted.withColumn("_b", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)))
          .select("asset_id", "_b", F.col("cause").alias("cause_b"), F.col("_us").alias("_ub"),
-                 F.col("n").alias("_nb")))
+                 F.col("n").alias("_nb"), F.col("k").alias("_kb")))
+    weight = F.col("_na") * F.col("_nb") - F.col("_ka") * F.col("_kb")
     return (a.join(b, on=["asset_id", "_b"], how="inner")
-            .where((F.col("cause_a") < F.col("cause_b")) & (F.abs(F.col("_ua") - F.col("_ub")) <= F.lit(span)))
-            .select("asset_id", "cause_a", "cause_b", (F.col("_na") * F.col("_nb")).alias("weight")))
+            .where((F.col("cause_a") < F.col("cause_b")) & (F.abs(F.col("_ua") - F.col("_ub")) <= F.lit(span)) & (weight > 0))
+            .select("asset_id", "cause_a", "cause_b", weight.alias("weight"),
+                    from_epoch_micros(F.greatest("_ua", "_ub")).alias("last_ts")))
 
 
 def cause_cooccurrence(spark: SparkSession, root: str) -> DataFrame:

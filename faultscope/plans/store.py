@@ -57,8 +57,8 @@ def incident_store_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def estimates_from_history(history: DataFrame, window: int = WINDOW) -> DataFrame:
     """Latest-downtime estimates from a merged incident history.  Closed rows
-    without a downtime are dropped before windowing, as history rows are."""
-    closed = history.where(F.col("resume_ts").isNotNull() & F.col("downtime").isNotNull())
+    without a downtime (null or NaN) are dropped before windowing, as history rows are."""
+    closed = history.where(F.col("resume_ts").isNotNull() & F.nanvl("downtime", F.lit(None)).isNotNull())
     return (est.estimate_series(closed, ["asset_id", "cause"], ["event_ts"], "event_ts", ["event_ts"],
                                 window=window)
             .select("asset_id", "cause", F.col("event_ts").alias("last_event_ts"), "estimate"))
@@ -139,7 +139,7 @@ INCIDENT_UPSERT_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + "SELECT * FROM
 INCIDENT_ESTIMATES_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + """,
 pos AS (SELECT *, row_number() OVER (PARTITION BY asset_id, cause ORDER BY event_ts) AS position,
                count(*) OVER (PARTITION BY asset_id, cause) AS n
-        FROM upsert WHERE resume_ts IS NOT NULL AND downtime IS NOT NULL),
+        FROM upsert WHERE resume_ts IS NOT NULL AND downtime IS NOT NULL AND NOT isnan(downtime)),
 win AS (SELECT * FROM (
           SELECT *, CASE WHEN count(downtime) OVER w = 5 THEN avg(downtime) OVER w END AS x FROM pos
           WINDOW w AS (PARTITION BY asset_id, cause ORDER BY position ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING))

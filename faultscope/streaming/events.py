@@ -1,54 +1,31 @@
-"""Streaming extraction: line dedup, fault and resume events, resume matching.
+"""Streaming extraction: line dedup, fault and resume events.
 
 The input is fetched log lines in fetch order, in micro-batches of any size.
-
-* ``dedup_positions`` and ``first_fetch_events`` keep one state row per line
-  position (RocksDB-backed), for good: a position is passed on once, in the
-  batch that brings it, by its earliest fetch there.  No later copy counts,
-  and no line is too late.
-* ``match_stream`` pairs faults with resumes per asset in
-  ``applyInPandasWithState``.  A match is emitted once the fetch watermark
-  (latest fetch minus the lateness bound) has passed the resume: no earlier
-  resume can arrive after that, so an emitted incident is never changed.
-  Refetched copies are dropped before it, in state keyed by line position
-  and kept for the lateness bound; the per-asset state holds only faults
-  not yet final and resumes that can still close a fault.
+One state row per line position (RocksDB-backed) is kept for good: a position is
+passed on once, in the batch that brings it, by its earliest fetch there.  No
+later copy counts, and no line is too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from faultscope.functions.text import (
-    contains_word,
-    epoch_micros,
-    fault_tag,
-    from_epoch_micros,
-    is_log_file,
-    log_time_prefix,
-    time_from_prefix,
-)
+from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
 from faultscope.operators.events import ERROR_WORD, POSITION, RESUME_WORD, is_resume_source
-from faultscope.session import ship_package
-from faultscope.streaming.sources import LATENESS, LATENESS_MICROS
 
 
 def _new_positions(rows: DataFrame, values: list[str]) -> DataFrame:
     """Streaming, update mode: each position in the batch it first arrives
     in, with ``values`` and ``fetched_at`` of its earliest fetch."""
     # The current time is fixed per batch, also when a batch runs again, so a
-    # position is new exactly if its least batch time is this batch's.
+    # position is new exactly if all its copies have this batch's time.  Both
+    # ends are compared, since the next batch may run where the clock is behind.
     now = F.current_timestamp()
     firsts = rows.withColumn("_batch", now).groupBy(*POSITION).agg(
-        F.min("_batch").alias("_batch"), F.min("fetched_at").alias("fetched_at"),
+        F.min("_batch").alias("_batch"), F.max("_batch").alias("_latest"), F.min("fetched_at").alias("fetched_at"),
         F.min_by(F.struct(*values), "fetched_at").alias("_first"))
-    return firsts.where(F.col("_batch") == now).select(*POSITION, "fetched_at", "_first.*")
+    return firsts.where((F.col("_batch") == now) & (F.col("_latest") == now)).select(*POSITION, "fetched_at", "_first.*")
 
 
 def dedup_positions(lines: DataFrame) -> DataFrame:
@@ -82,114 +59,3 @@ def first_fetch_events(lines: DataFrame) -> DataFrame:
     from its first fetch, however late it arrives."""
     read = lines.where(is_log_file("file_name") | is_resume_source("file_name"))
     return _new_positions(parse_lines(read), ["is_fault", "is_resume", "ts", "cause"]).where("is_fault or is_resume")
-
-
-def _events_within_bound(lines: DataFrame) -> DataFrame:
-    """Streaming, append mode: the events that can still take part in a match.
-
-    Every position of log files and resume sources passes a dedup keyed by
-    position (state kept for the lateness bound), so a position is an event
-    only if its first fetch is one; a copy fetched after the bound is a
-    refetch of an old line and dropped.
-    """
-    # The watermark runs on the fetch time as an instant whose epoch value
-    # equals the wall-clock micros, so it compares directly with event times.
-    arrival = F.timestamp_micros(epoch_micros("fetched_at"))
-    # Filters also test the (never null) arrival time, so none is pushed
-    # below the watermark and every fetched row advances it.
-    arrived = F.col("_arrival").isNull()
-    parsed = parse_lines(lines.withColumn("_arrival", arrival).withWatermark("_arrival", LATENESS)
-                         .where(is_log_file("file_name") | is_resume_source("file_name") | arrived),
-                         keep=("_arrival",))
-    is_event = F.col("is_fault") | F.col("is_resume")
-    ts_us = epoch_micros("ts")
-    fetched_us = epoch_micros("fetched_at")
-    too_late = is_event & (fetched_us - ts_us > F.lit(LATENESS_MICROS))
-    return (parsed.where(~too_late | arrived)
-            .dropDuplicatesWithinWatermark(POSITION)
-            .where(is_event | arrived))
-
-
-MATCH_OUTPUT = ("record string, asset_id string, file_name string, line_no bigint, cause string, "
-                "event_us bigint, resume_us bigint, n_open bigint, oldest_open_us bigint")
-MATCH_STATE = ("pending array<struct<file_name: string, line_no: bigint, cause: string, event_us: bigint>>, "
-               "resumes array<bigint>")
-
-
-def _match_asset(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per asset: merge new event positions into the state and emit the
-    faults whose first later resume is final."""
-    (asset,) = key
-    pending_s, resumes_s = state.get if state.exists else ([], [])
-    pending = pd.DataFrame([tuple(p) for p in pending_s], columns=["file_name", "line_no", "cause", "event_us"])
-    resumes = np.array(list(resumes_s), dtype="int64")
-
-    frames = [f for f in batches if len(f)]
-    new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-    if len(new):
-        new = new.sort_values("fetched_us").drop_duplicates(["file_name", "line_no"], keep="first")
-        faults = new[new["is_fault"]]
-        pending = pd.concat([pending, faults[["file_name", "line_no", "cause", "ts_us"]]
-                             .rename(columns={"ts_us": "event_us"})], ignore_index=True)
-        resumes = np.unique(np.concatenate([resumes, new.loc[new["is_resume"], "ts_us"].to_numpy("int64")]))
-
-    wm = state.getCurrentWatermarkMs() * 1000
-    out = []
-    if len(pending):
-        ev = pending["event_us"].to_numpy("int64")
-        idx = np.searchsorted(resumes, ev, side="right")
-        has = idx < len(resumes)
-        cand = np.where(has, resumes[np.minimum(idx, max(len(resumes) - 1, 0))] if len(resumes) else 0, -1)
-        final = has & (cand <= wm) & (wm > 0)
-        if final.any():
-            done = pending[final]
-            out.append(pd.DataFrame({
-                "record": "incident", "asset_id": asset, "file_name": done["file_name"].to_numpy(),
-                "line_no": done["line_no"].to_numpy("int64"), "cause": done["cause"].to_numpy(),
-                "event_us": done["event_us"].to_numpy("int64"), "resume_us": cand[final],
-                "n_open": None, "oldest_open_us": None}))
-        pending = pending[~final]
-        waiting = cand[~final][has[~final]]
-        open_ev = ev[~final][~has[~final]]
-    else:
-        waiting = np.array([], dtype="int64")
-        open_ev = np.array([], dtype="int64")
-    out.append(pd.DataFrame({
-        "record": ["open"], "asset_id": [asset], "file_name": [None], "line_no": [None], "cause": [None],
-        "event_us": [None], "resume_us": [None], "n_open": [len(open_ev)],
-        "oldest_open_us": [int(open_ev.min()) if len(open_ev) else None]}))
-
-    if wm > 0:
-        resumes = resumes[resumes > wm]
-    if len(pending) or len(resumes):
-        state.update((
-            [(r.file_name, int(r.line_no), r.cause, int(r.event_us)) for r in pending.itertuples()],
-            [int(r) for r in resumes]))
-        if len(waiting):
-            state.setTimeoutTimestamp(max(int(waiting.min()) // 1000, state.getCurrentWatermarkMs() + 1))
-    else:
-        state.remove()
-    yield pd.concat(out, ignore_index=True)
-
-
-def match_stream(lines: DataFrame) -> DataFrame:
-    """Streaming, append mode: ``record = 'incident'`` rows are closed
-    incidents, each emitted once; ``record = 'open'`` rows are the asset's
-    current count of faults without any later resume."""
-    ship_package(lines.sparkSession)
-    events = _events_within_bound(lines).select(
-        "asset_id", "file_name", "line_no", "cause", "is_fault", "is_resume", "_arrival",
-        epoch_micros("ts").alias("ts_us"),
-        epoch_micros("fetched_at").alias("fetched_us"))
-    matched = events.groupBy("asset_id").applyInPandasWithState(
-        _match_asset, MATCH_OUTPUT, MATCH_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return matched
-
-
-def incidents_from_matches(matches: DataFrame) -> DataFrame:
-    """Typed incidents from ``record = 'incident'`` rows of ``match_stream``."""
-    to_ts = from_epoch_micros
-    return (matches.where(F.col("record") == "incident")
-            .select("asset_id", "file_name", "line_no", "cause", to_ts("event_us").alias("event_ts"),
-                    to_ts("resume_us").alias("resume_ts"),
-                    ((F.col("resume_us") - F.col("event_us")) / F.lit(60_000_000.0)).alias("downtime")))

@@ -6,29 +6,32 @@ where it left off, without losing or repeating rows.  ``trigger`` is passed
 to ``DataStreamWriter.trigger``: ``{"processingTime": "1 minute"}`` for the
 scheduled refresh, ``{"availableNow": True}`` to drain what has arrived.
 
-Tables that a micro-batch updates are partitioned (by asset or day); a batch
-rewrites only the partitions it touches, through a staged copy, with dynamic
-partition overwrite, so replaying a batch gives the same tables.
+A micro-batch either adds to a table under its batch number or rewrites the
+partitions (asset or day) it touches, so replaying a batch gives the same tables.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultscope.functions.text import from_epoch_micros
-from faultscope.operators import estimate as est
-from faultscope.operators.incidents import INCIDENT_KEY
-from faultscope.operators.intervals import bursts
 from faultscope.operators.events import POSITION
+from faultscope.operators.incidents import upsert_history
+from faultscope.operators.intervals import bursts
+from faultscope.plans.fleet import COOCCURRENCE_MINUTES, cooccurring_pairs
 from faultscope.plans.report import plain_number
+from faultscope.plans.store import estimates_from_history
 from faultscope.sources.files import read_report, write_report
-from faultscope.session import ship_package
 from faultscope.sources.store import read_written, write_parquet
+from faultscope.sources.tables import SCHEMAS
 from faultscope.streaming import events as sev
+from faultscope.streaming import matching
 from faultscope.streaming.sinks import batch_log_sink, latest_per_key, read_log, with_retry, write_batch
-from faultscope.streaming.sources import use_rocksdb_state
+from faultscope.streaming.sources import LATENESS, use_rocksdb_state
 
 DEDUP_SCHEMA = "asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, line string"
 EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, is_fault boolean, is_resume boolean, "
@@ -36,22 +39,33 @@ EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, is_fault boo
 HOURLY_TABLE_SCHEMA = "window_start timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
 FAULT_TABLE_SCHEMA = "file_name string, line_no bigint, cause string, event_ts timestamp_ntz, asset_id string"
 BURST_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
-INCIDENT_LOG_SCHEMA = ("asset_id string, file_name string, line_no bigint, cause string, event_ts timestamp_ntz, "
-                       "resume_ts timestamp_ntz, downtime double, day date")
+INCIDENT_SCHEMA = matching.FAULT_SCHEMA + ", resume_ts timestamp_ntz, downtime double"
 DAILY_SCHEMA = ("asset_id string, cause string, n_incidents bigint, total_downtime double, "
                 "max_downtime double, day date")
-HISTORY_SCHEMA = ("cause string, event_ts timestamp_ntz, resume_ts timestamp_ntz, downtime double, "
-                  "incident_id bigint, stored_at timestamp_ntz, source string, asset_id string")
-ESTIMATE_SCHEMA = "cause string, last_event_ts timestamp_ntz, estimate double, asset_id string"
+STORE_SCHEMA = SCHEMAS["incident_store"] + ", part int"
+LOGGED_SCHEMA = matching.FAULT_SCHEMA + ", resume_ts timestamp_ntz, change int, part int"
+ESTIMATE_SCHEMA = "asset_id string, cause string, last_event_ts timestamp_ntz, estimate double"
+FAULT_LOG_SCHEMA = "asset_id string, cause string, event_ts timestamp_ntz, day date"
+PAIR_SCHEMA = "asset_id string, cause_a string, cause_b string, n_pairs bigint, last_ts timestamp_ntz"
+PARTS = 64          # the merged history is kept in so many parts by asset
 
 
 def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, batch_fn) -> StreamingQuery:
     use_rocksdb_state(df.sparkSession)
-    ship_package(df.sparkSession)
     return (df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
             .trigger(**trigger).foreachBatch(batch_fn).start())
 
 
+def _written_first(out: str, step: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Writes the batch's events down before ``step`` reads them several times,
+    since each reading would run the stateful part of the query again."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        path = f"{out}/events/batch_id={batch_id}"
+        write_parquet(df, path, mode="overwrite")
+        step(df.sparkSession.read.schema(df.schema).parquet(path), batch_id)
+    return run
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table that may not have been written yet (read as empty)."""
     table = read_written(spark, path, schema)
@@ -122,7 +136,7 @@ def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: di
                   .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
         return {"hourly": counts.select("window_start", "n_faults", "n_causes", "asset_id")}
     return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "update",
-                  _fault_table_step(out, derive))
+                  _written_first(out, _fault_table_step(out, derive)))
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -138,7 +152,7 @@ def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap
         grouped = bursts(faults, ["asset_id"], gap_minutes=gap_minutes)
         return {"bursts": grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id")}
     return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "update",
-                  _fault_table_step(out, derive))
+                  _written_first(out, _fault_table_step(out, derive)))
 
 
 def read_bursts(spark: SparkSession, out: str) -> DataFrame:
@@ -147,52 +161,50 @@ def read_bursts(spark: SparkSession, out: str) -> DataFrame:
 
 # matched incidents and what is built on them --------------------------------
 
-def _incident_sinks(out: str, extra=None):
+def start_matches(lines: DataFrame, out: str, checkpoint: str, trigger: dict, *steps: matching.Step) -> StreamingQuery:
+    """Faults with the earliest resume known, corrected as earlier ones arrive,
+    and after each batch the ``steps`` on what it changed."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            write_batch(df, batch_id, out + "/matches")
-            if extra is not None:
-                extra(sev.incidents_from_matches(df), batch_id)
-        finally:
-            df.unpersist()
-    return batch
+        changes = matching.match_batch(df, batch_id, out)
+        for step in steps:
+            step(df.sparkSession, changes, batch_id)
+    return _start(sev.first_fetch_events(lines), "incidents", checkpoint, trigger, "update", with_retry(_written_first(out, batch)))
 
 
-def start_incidents(lines: DataFrame, out: str, checkpoint: str, trigger: dict, extra=None) -> StreamingQuery:
-    """Closed incidents, each emitted once, and open-fault counts per asset."""
-    return _start(sev.match_stream(lines), "incidents", checkpoint, trigger, "append", _incident_sinks(out, extra))
+def start_incidents(lines: DataFrame, out: str, checkpoint: str, trigger: dict,
+                    lateness: dt.timedelta = LATENESS) -> StreamingQuery:
+    """Closed incidents, each emitted once and never changed, ``lateness`` after its resume."""
+    return start_matches(lines, out, checkpoint, trigger, matching.emit_final(out, lateness))
 
 
-def _matches(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, out + "/matches", sev.MATCH_OUTPUT)
-
-
-def read_incidents(spark: SparkSession, out: str) -> DataFrame:
-    return sev.incidents_from_matches(_matches(spark, out))
+def read_incidents(spark: SparkSession, out: str, ended: bool = False) -> DataFrame:
+    """The incidents emitted so far.  Once the source has ended no earlier resume
+    can arrive, and with ``ended`` those still held back are added."""
+    emitted = read_written(spark, out + "/incidents", INCIDENT_SCHEMA)
+    emitted = spark.createDataFrame([], INCIDENT_SCHEMA) if emitted is None else emitted.drop("batch_id")
+    if not ended:
+        return emitted
+    return emitted.unionByName(matching.current_matches(spark, out).join(emitted.select(*POSITION), POSITION, "left_anti"))
 
 
 def read_open_faults(spark: SparkSession, out: str) -> DataFrame:
-    latest = latest_per_key(_matches(spark, out).where(F.col("record") == "open"), ["asset_id"])
-    return latest.where(F.col("n_open") > 0).select(
-        "asset_id", "n_open", from_epoch_micros("oldest_open_us").alias("oldest_open_ts"))
-
-
-def daily_totals_step(out: str):
-    """Batch step: log the batch's incidents by day, then recompute the
-    totals of the days they fall on."""
-    log_path, totals_path = out + "/incident_log", out + "/daily"
-
-    def step(incidents: DataFrame, batch_id: int) -> None:
-        spark = incidents.sparkSession
-        logged = incidents.withColumn("day", F.to_date("event_ts"))
-        write_batch(logged, batch_id, log_path, partition_by=["day"])
-        days = logged.select("day").distinct()
-        log = read_log(spark, log_path, INCIDENT_LOG_SCHEMA).join(days, "day", "left_semi")
-        totals = (log.groupBy("asset_id", "cause", "day")
+    """Per asset the faults awaiting a resume now, and since when."""
+    return (matching.open_faults(spark, out).groupBy("asset_id")
+            .agg(F.count(F.lit(1)).alias("n_open"), F.min("event_ts").alias("oldest_open_ts")))
+
+
+def daily_totals_step(out: str) -> matching.Step:
+    """Recomputes the totals of the days whose incidents the batch changed."""
+    def step(spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        day = F.to_date("event_ts")
+        days = [r["day"] for r in changes.select(day.alias("day")).distinct().collect()]     # one per calendar day
+        if not days:
+            return
+        incidents = matching.current_matches(spark, out, batch_id, min(days)).withColumn("day", day).where(F.col("day").isin(days))
+        totals = (incidents.groupBy("asset_id", "cause", "day")
                   .agg(F.count(F.lit(1)).alias("n_incidents"), F.sum("downtime").alias("total_downtime"),
                        F.max("downtime").alias("max_downtime")))
-        _replace_partitions(totals, totals_path, f"{out}/_staging/daily-{batch_id}", "day")
+        write_parquet(totals.repartition("day"), out + "/daily", partition_by=["day"], dynamic=True)
     return step
 
 
@@ -202,88 +214,99 @@ def read_daily_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_daily_downtime(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return start_incidents(lines, out, checkpoint, trigger, extra=daily_totals_step(out))
+    return start_matches(lines, out, checkpoint, trigger, daily_totals_step(out))
 
 
-# merged history, estimates and the report ----------------------------------
+# causes that fault together ---------------------------------------------------
+
+def start_cooccurrence(lines: DataFrame, out: str, checkpoint: str, trigger: dict,
+                       minutes: int = COOCCURRENCE_MINUTES) -> StreamingQuery:
+    """Pairs of different causes on one asset at most ``minutes`` apart.  Each
+    batch writes the pairs it completes, for alerts, under its number."""
+    def step(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        new = df.where("is_fault").select("asset_id", "cause", F.col("ts").alias("event_ts"))
+        first = new.agg(F.min("event_ts")).first()[0]
+        if first is None:
+            return
+        known = matching.read_changes(spark, out + "/faults", FAULT_LOG_SCHEMA, F.col("batch_id") < batch_id,
+                                      (first - dt.timedelta(minutes=minutes)).date()).drop("day")
+        known = known.join(new.select("asset_id").distinct(), "asset_id", "left_semi")
+        both = new.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+        pairs = (cooccurring_pairs(both, minutes, known="known").groupBy("asset_id", "cause_a", "cause_b")
+                 .agg(F.sum("weight").alias("n_pairs"), F.max("last_ts").alias("last_ts")))
+        write_batch(pairs, batch_id, out + "/pairs")
+        write_batch(new.withColumn("day", F.to_date("event_ts")).repartition("day"), batch_id, out + "/faults", ["day"])
+    return _start(sev.first_fetch_events(lines), "cause-pairs", checkpoint, trigger, "update", _written_first(out, step))
+
+
+def read_new_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """The pairs each batch completed, with its ``batch_id``."""
+    return _read(spark, out + "/pairs", PAIR_SCHEMA + ", batch_id bigint")
 
-def _version_rank():
-    return (F.when((F.col("source") == "store") & F.col("resume_ts").isNotNull(), 0)
-            .when(F.col("source") == "logs", 1).otherwise(2))
 
+def read_cooccurrence(spark: SparkSession, out: str) -> DataFrame:
+    return (read_new_pairs(spark, out).groupBy("asset_id", "cause_a", "cause_b")
+            .agg(F.sum("n_pairs").alias("n_pairs"), F.max("last_ts").alias("last_ts")))
 
-def _merge_versions(rows: DataFrame) -> DataFrame:
-    """One row per incident key: closed stored row, else log incident, else
-    open stored row; earliest stored, then least id, among equals."""
-    payload = F.struct("resume_ts", "downtime", "incident_id", "stored_at", "source")
-    return (rows.withColumn("_rank", _version_rank()).groupBy(*INCIDENT_KEY)
-            .agg(F.min_by(payload, F.struct("_rank", "stored_at", "incident_id")).alias("_w"))
-            .select("cause", "event_ts", "_w.resume_ts", "_w.downtime", "_w.incident_id", "_w.stored_at",
-                    "_w.source", "asset_id"))
 
+# merged history, estimates and the report ----------------------------------
 
-def _estimates_of(history: DataFrame, window: int = 5) -> DataFrame:
-    closed = history.where(F.col("resume_ts").isNotNull() & F.col("downtime").isNotNull())
-    return (est.estimate_series(closed, ["asset_id", "cause"], ["event_ts"], "event_ts", ["event_ts"],
-                                window=window)
-            .select("cause", F.col("event_ts").alias("last_event_ts"), "estimate", "asset_id"))
+def _part():
+    return F.pmod(F.xxhash64("asset_id"), F.lit(PARTS)).cast("int")
 
 
 def init_history(store: DataFrame, out: str) -> None:
-    """Create the merged history at ``out``/history from the stored incidents,
-    and the estimates of every series it holds at ``out``/estimates."""
-    rows = store.select(*INCIDENT_KEY, "resume_ts", "downtime", "incident_id", "stored_at",
-                        F.lit("store").alias("source"))
-    write_parquet(_merge_versions(rows), out + "/history", partition_by=["asset_id"], mode="errorifexists")
-    history = store.sparkSession.read.schema(HISTORY_SCHEMA).parquet(out + "/history")
-    write_parquet(_estimates_of(history), out + "/estimates", partition_by=["asset_id"], mode="errorifexists")
-
-
-def estimates_step(out: str, window: int = 5):
-    """Batch step: merge the batch's incidents into the history, refit the
-    series they touch, and replace the one-row report."""
-    history_path, estimates_path = out + "/history", out + "/estimates"
-
-    def step(incidents: DataFrame, batch_id: int) -> None:
-        spark = incidents.sparkSession
-        new = (incidents.groupBy(*INCIDENT_KEY)
-               .agg(F.min("resume_ts").alias("resume_ts"), F.min("downtime").alias("downtime"))
-               .select(*INCIDENT_KEY, "resume_ts", "downtime", F.lit(None).cast("bigint").alias("incident_id"),
-                       F.lit(None).cast("timestamp_ntz").alias("stored_at"), F.lit("logs").alias("source")))
-        assets = new.select("asset_id").distinct()
-        series = new.select("asset_id", "cause").distinct()
-        old = _read(spark, history_path, HISTORY_SCHEMA).join(assets, "asset_id", "left_semi")
-        merged = _merge_versions(old.unionByName(new, allowMissingColumns=False))
-        _replace_partitions(merged, history_path, f"{out}/_staging/history-{batch_id}", "asset_id")
-
-        history = _read(spark, history_path, HISTORY_SCHEMA).join(assets, "asset_id", "left_semi")
-        closed = history.join(series, ["asset_id", "cause"], "left_semi")
-        refit = _estimates_of(closed, window)
-        kept = (_read(spark, estimates_path, ESTIMATE_SCHEMA).join(assets, "asset_id", "left_semi")
-                .join(series, ["asset_id", "cause"], "left_anti"))
-        _replace_partitions(kept.unionByName(refit), estimates_path,
-                            f"{out}/_staging/estimates-{batch_id}", "asset_id")
-        latest = (_read(spark, estimates_path, ESTIMATE_SCHEMA)
-                  .orderBy(F.col("last_event_ts").desc(), F.col("asset_id"), F.col("cause")).limit(1))
+    """Lay the stored incidents down at ``out``/store, where the merged history
+    starts from, and the estimates of every series at ``out``/estimates."""
+    write_parquet(store.withColumn("part", _part()).repartition("part"), out + "/store", partition_by=["part"])
+    write_batch(estimates_from_history(read_history(store.sparkSession, out)), -1, out + "/estimates")
+
+
+def _merged(spark: SparkSession, out: str, batches, parts: list[int] | None = None, series: DataFrame | None = None) -> DataFrame:
+    """The stored incidents merged with those from the logs."""
+    store = spark.read.schema(STORE_SCHEMA).parquet(out + "/store")
+    logged = matching.read_changes(spark, out + "/logged", LOGGED_SCHEMA, batches)
+    if parts is not None:
+        store, logged = (rows.where(F.col("part").isin(parts)).join(series, ["asset_id", "cause"], "left_semi")
+                         for rows in (store, logged))
+    return upsert_history(store, matching.standing(logged))
+
+
+def estimates_step(out: str) -> matching.Step:
+    """Takes the batch's changes into the history, refits the series they touch
+    and replaces the one-row report."""
+    def step(spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+        logged = changes.drop("day").withColumn("part", _part())
+        write_batch(logged.repartition("part"), batch_id, out + "/logged", ["part"])
+        parts = [r["part"] for r in logged.select("part").distinct().collect()]       # at most PARTS
+        if parts:
+            series = changes.select("asset_id", "cause").distinct()
+            write_batch(estimates_from_history(_merged(spark, out, F.col("batch_id") <= batch_id, parts, series)),
+                        batch_id, out + "/estimates")
+        latest = newest(read_estimates(spark, out))
         text = F.concat_ws(" - ", F.date_format("last_event_ts", "yyyy-MM-dd HH:mm:ss"), plain_number("estimate"))
         write_report(latest.select("cause", text.alias("downtime")), out + "/report")
-    return with_retry(step)
+    return step
+
+
+def newest(estimates: DataFrame) -> DataFrame:
+    """The one estimate of the latest fault."""
+    return estimates.orderBy(F.col("last_event_ts").desc(), F.col("asset_id"), F.col("cause")).limit(1)
 
 
 def read_history(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, out + "/history", HISTORY_SCHEMA).select(
-        *INCIDENT_KEY, "resume_ts", "downtime", "incident_id", "stored_at", "source")
+    return _merged(spark, out, F.lit(True))
 
 
 def read_estimates(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, out + "/estimates", ESTIMATE_SCHEMA).select("asset_id", "cause", "last_event_ts", "estimate")
+    return latest_per_key(read_log(spark, out + "/estimates", ESTIMATE_SCHEMA), ["asset_id", "cause"])
 
 
 def start_estimates(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Merge closed incidents into the history at ``out``/history (created
-    with ``init_history(store, out)``) and keep the estimates and report
-    current."""
-    return start_incidents(lines, out, checkpoint, trigger, extra=estimates_step(out))
+    """Merge closed incidents into the history (created with
+    ``init_history(store, out)``) and keep the estimates and report current."""
+    return start_matches(lines, out, checkpoint, trigger, estimates_step(out))
 
 
 def read_report_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ each batch step is idempotent and retried once on failure.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +32,7 @@ def start_refresh(lines: DataFrame, store: DataFrame, out: str, checkpoint: str,
 
 def refreshed_estimates(spark: SparkSession, out: str) -> DataFrame:
     """The current estimates, flagging the one latest row reported."""
-    est = jobs.read_estimates(spark, out)
-    order = Window.orderBy(F.col("last_event_ts").desc(), F.col("asset_id"), F.col("cause"))
-    return est.withColumn("is_latest", F.row_number().over(order) == 1)
+    estimates = jobs.read_estimates(spark, out)
+    latest = jobs.newest(estimates).select("asset_id", "cause", F.lit(True).alias("is_latest"))
+    return estimates.join(latest, ["asset_id", "cause"], "left").select(
+        "asset_id", "cause", "last_event_ts", "estimate", F.coalesce("is_latest", F.lit(False)).alias("is_latest"))

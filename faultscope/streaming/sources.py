@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faultscope.session import checkpoint_root
 from faultscope.sources.tables import SCHEMAS
 
-# First arrivals of a line are assumed to come at most this long after the
-# line's own time.  A copy fetched later than that is a refetch of an old
-# line; matches are held until no earlier resume can still arrive within it.
-LATENESS = "7 days"
-LATENESS_MICROS = 7 * 24 * 3600 * 1_000_000
+# First arrivals of a line are expected at most this long after the line's own
+# time; incidents that may not change any more are held back for so long.
+LATENESS = dt.timedelta(days=7)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

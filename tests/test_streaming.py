@@ -1,14 +1,20 @@
 """Streaming jobs over a small made-up line stream, with a restart."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from faultscope.plans import logs
+from faultscope.operators import events as ev
+from faultscope.operators.incidents import upsert_history
+from faultscope.operators.matching import match_resumes
+from faultscope.plans.store import estimates_from_history
 from faultscope.sources.tables import SCHEMAS
 from faultscope.streaming import jobs
+from faultscope.streaming.refresh import refreshed_estimates
 from faultscope.streaming.sources import line_stream
-from tests.conftest import rows
+from tests.conftest import rows, same_rows
 
 T0 = dt.datetime(2025, 1, 6, 8, 0, 0)
 DRAIN = {"availableNow": True}
@@ -20,54 +26,132 @@ def stamp(t):
 
 def batches():
     # Made-up fetches: a fault, its resume a day later, a refetch of the fault
-    # file, a late resume line, and closing lines fetched after the lateness bound.
+    # file, a late resume line, and a position rewritten as a fault, at once and later.
     f1 = ("a", "gantry.log", 1, T0 + dt.timedelta(minutes=1), f"{stamp(T0)} ERROR (GNT_1) axis")
     f2 = ("a", "gantry.log", 2, T0 + dt.timedelta(hours=2), f"{stamp(T0 + dt.timedelta(hours=2))} error (GNT_2) x")
     r1 = ("a", "treatment.log", 1, T0 + dt.timedelta(days=1),
           f"{stamp(T0 + dt.timedelta(hours=20))} INFO Resume requested")
+    plain = ("a", "gantry.log", 3, T0 + dt.timedelta(hours=3), f"{stamp(T0)} INFO nothing wrong")
+    rewritten = [(*plain[:3], T0 + dt.timedelta(days=n), f"{stamp(T0)} ERROR (GNT_3) rewritten") for n in (1, 30)]
     refetch = [(a, f, n, T0 + dt.timedelta(days=2), line) for a, f, n, _, line in (f1, f2)]
     late = ("a", "treatment.log", 2, T0 + dt.timedelta(days=3),
             f"{stamp(T0 + dt.timedelta(hours=1))} INFO session RESUMED")
     other = ("b", "couch.log", 1, T0 + dt.timedelta(days=3), f"{stamp(T0 + dt.timedelta(days=3))} ERROR (CP_1) y")
-    end = [("z", "end.txt", i, T0 + dt.timedelta(days=20 + i), "end") for i in (1, 2)]
-    return [[f1, f2], [r1], refetch, [late, other], end[:1], end[1:]]
+    return [[f1, f2, plain, rewritten[0]], [r1], refetch, [late, other], rewritten[1:]]
 
 
-def replay(spark, tmp_path, start):
+def replay(spark, tmp_path, start, parts, stop=3):
+    """Feeds the parts as one file each; with a restart after ``stop`` of them."""
     landing, out, cp = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "cp")
-    parts = batches()
-    for part in parts[:3]:
-        spark.createDataFrame(part, SCHEMAS["log_lines"]).coalesce(1).write.mode("append").parquet(landing)
-    start(line_stream(spark, landing, 1), out, cp, DRAIN).awaitTermination()
-    for part in parts[3:]:
-        spark.createDataFrame(part, SCHEMAS["log_lines"]).coalesce(1).write.mode("append").parquet(landing)
-    start(line_stream(spark, landing, 1), out, cp, DRAIN).awaitTermination()
+    for some in (parts[:stop], parts[stop:]):
+        for part in some:
+            spark.createDataFrame(part, SCHEMAS["log_lines"]).coalesce(1).write.mode("append").parquet(landing)
+        start(line_stream(spark, landing, 1), out, cp, DRAIN).awaitTermination()
     all_rows = [r for p in parts for r in p]
     return out, spark.createDataFrame(all_rows, SCHEMAS["log_lines"])
 
 
-def test_stream_incidents_equal_batch_and_never_change(spark, tmp_path):
-    out, table = replay(spark, tmp_path, jobs.start_incidents)
-    got = jobs.read_incidents(spark, out)
-    from faultscope.operators import events as ev
-    from faultscope.operators.matching import match_resumes
-
+def batch_incidents(table):
     pos = ev.classify_positions(table)
-    want = match_resumes(ev.fault_events(pos), ev.resume_events(pos).select("asset_id", "resume_ts"))
-    want = want.where("resume_ts IS NOT NULL")
+    return match_resumes(ev.fault_events(pos), ev.resume_events(pos).select("asset_id", "resume_ts"))
+
+
+@pytest.mark.parametrize("together", [False, True])
+def test_stream_incidents_equal_batch_and_never_change(spark, tmp_path, together):
+    parts = batches()
+    out, table = replay(spark, tmp_path, jobs.start_incidents, [sum(parts, [])] if together else parts)
+    got = jobs.read_incidents(spark, out, ended=True)
+    want = batch_incidents(table).where("resume_ts IS NOT NULL")
     assert rows(got) == rows(want.select(*got.columns))
-    # GNT_1 closes on the late resume at 09:00, not on the first one to arrive.
+    # GNT_1 closes on the late resume at 09:00, not on the first one to arrive,
+    # and the rewritten position never counts as a fault.
     closed = {r["cause"]: r["resume_ts"] for r in got.collect()}
-    assert closed["GNT_1"] == T0 + dt.timedelta(hours=1)
-    assert got.count() == 2
+    assert closed == {"GNT_1": T0 + dt.timedelta(hours=1), "GNT_2": T0 + dt.timedelta(hours=20)}
     assert rows(jobs.read_open_faults(spark, out).select("asset_id", "n_open")) == [("b", 1)]
 
 
-def test_stream_dedup_keeps_first_fetch(spark, tmp_path):
-    out, table = replay(spark, tmp_path, jobs.start_line_dedup)
-    from faultscope.operators.events import first_fetch
+def test_incidents_are_held_back_then_final(spark, tmp_path):
+    # Made-up lines: the stream passes the fault's resume by over a week, and only
+    # then an earlier resume arrives.
+    line = lambda file, n, fetched, at, text: ("a", file, n, T0 + dt.timedelta(days=fetched), f"{stamp(T0 + dt.timedelta(days=at))} {text}")
+    parts = [[line("g.log", 1, 0, 0, "ERROR (G_1) x")], [line("treatment.log", 1, 2, 2, "resume")],
+             [line("g.log", 2, 8, 8, "ERROR (G_2) y")], [line("g.log", 3, 10, 10, "ERROR (G_3) z")],
+             [line("treatment.log", 2, 11, 1, "resume")], [line("g.log", 4, 12, 0, "ERROR (G_4) late")]]
+    seen = []
+
+    def start(lines, out, cp, trigger):
+        seen.append(len(jobs.read_incidents(spark, out).collect()))
+        return jobs.start_incidents(lines, out, cp, trigger)
+    out, _ = replay(spark, tmp_path, start, parts, stop=3)
+    assert seen == [0, 0]
+    final = {r["cause"]: r["resume_ts"] for r in jobs.read_incidents(spark, out).collect()}
+    assert final == {"G_1": T0 + dt.timedelta(days=2), "G_4": T0 + dt.timedelta(days=1)}
+    late = spark.read.parquet(out + "/too_late").collect()
+    assert [(r["cause"], r["emitted_ts"], r["resume_ts"]) for r in late] == [
+        ("G_1", T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=1))]
+
+
+def random_parts(seed):
+    """Made-up fetches of three assets, many of them late, in fetch order."""
+    rng = random.Random(seed)
+    table = []
+    for n in range(160):
+        at = T0 + dt.timedelta(minutes=rng.randrange(12 * 24 * 60))
+        fetched = at + dt.timedelta(minutes=rng.choice([1, 5, 60 * 24 * 3, 60 * 24 * 9]))
+        file, text = rng.choice([("gantry.log", f"ERROR (C_{n % 4}) x"), ("treatment.log", "resume")])
+        table.append((rng.choice("abc"), file, n, fetched, f"{stamp(at)} {text}"))
+        if n % 7 == 0:
+            table.append((*table[-1][:3], fetched + dt.timedelta(days=rng.randrange(9)), f"{stamp(at)} ERROR (X) rewritten"))
+    table.sort(key=lambda r: r[3])
+    cuts = sorted(rng.sample(range(1, len(table)), 4))
+    return [table[a:b] for a, b in zip([0, *cuts], [*cuts, len(table)])]
+
+
+def test_current_tables_equal_batch_jobs_after_any_split(spark, tmp_path):
+    store = spark.createDataFrame(
+        [(k, "a", "C_1", T0 - dt.timedelta(days=9 - k), T0 - dt.timedelta(days=8 - k), float("nan") if k == 3 else 10.0 * k, T0)
+         for k in range(8)], SCHEMAS["incident_store"])
+    jobs.init_history(store, str(tmp_path / "out"))
+
+    def start(lines, out, cp, trigger):
+        return jobs.start_matches(lines, out, cp, trigger, jobs.daily_totals_step(out), jobs.estimates_step(out))
+    out, table = replay(spark, tmp_path, start, random_parts(3))
+    found = batch_incidents(table)
+    want = found.where("resume_ts IS NULL").groupBy("asset_id").agg(F.count("*"), F.min("event_ts"))
+    assert rows(jobs.read_open_faults(spark, out)) == rows(want)
+    days = (found.where("resume_ts IS NOT NULL").groupBy("asset_id", "cause", F.to_date("event_ts").alias("day"))
+            .agg(F.count("*"), F.sum("downtime"), F.max("downtime")))
+    assert rows(jobs.read_daily_totals(spark, out)) == rows(days)
+    merged = upsert_history(store, found)
+    assert same_rows(jobs.read_history(spark, out).collect(), merged.collect())
+    estimates = jobs.read_estimates(spark, out)
+    assert rows(estimates) == rows(estimates_from_history(merged).select(*estimates.columns))
+    assert not estimates.where("isnan(estimate)").count()
+    flagged = refreshed_estimates(spark, out).where("is_latest").collect()
+    assert len(flagged) == 1
+    assert jobs.read_report_rows(spark, out).first()["cause"] == flagged[0]["cause"]
+
+
+def test_cause_pairs_add_up_over_batches(spark, tmp_path):
+    # made-up faults a minute or so apart, in fetches that split the pairs
+    rng = random.Random(4)
+    faults = [(rng.choice("ab"), T0 + dt.timedelta(seconds=rng.randrange(9000)), f"C_{rng.randrange(4)}") for _ in range(120)]
+    table = [(a, "g.log", n, T0 + dt.timedelta(days=1, minutes=n // 30), f"{stamp(t)} ERROR ({c}) x") for n, (a, t, c) in enumerate(faults)]
+    parts = [table[k:k + 30] for k in range(0, 120, 30)]
+    out, _ = replay(spark, tmp_path, jobs.start_cooccurrence, [*parts, table[:50]])
+    want = {}
+    for i, (a, t, c) in enumerate(faults):
+        for b, u, d in faults[i + 1:]:
+            if a == b and c != d and abs(t - u) <= dt.timedelta(minutes=5):
+                n, last = want.get((a, min(c, d), max(c, d)), (0, t))
+                want[a, min(c, d), max(c, d)] = n + 1, max(last, t, u)
+    assert rows(jobs.read_cooccurrence(spark, out)) == sorted((*k, *v) for k, v in want.items())
+    assert jobs.read_new_pairs(spark, out).select("batch_id").distinct().count() == 4
 
-    assert rows(jobs.read_line_dedup(spark, out)) == rows(first_fetch(table))
+
+def test_stream_dedup_keeps_first_fetch(spark, tmp_path):
+    out, table = replay(spark, tmp_path, jobs.start_line_dedup, batches())
+    assert rows(jobs.read_line_dedup(spark, out)) == rows(ev.first_fetch(table))
 
 
 @pytest.mark.parametrize("per_batch", [1, 6])
