@@ -33,7 +33,7 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _checked_timestamp(year: Column, month: Column, day: Column,
+def checked_timestamp(year: Column, month: Column, day: Column,
                        hour: Column, minute: Column, second: Column) -> Column:
     """Timestamp from integer fields, or null when any field is out of range."""
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
@@ -55,7 +55,7 @@ def time_from_prefix(prefix: str | Column) -> Column:
     def nth(text: Column, sep: str, i: int) -> Column:
         return F.substring_index(F.substring_index(text, sep, i), sep, -1).cast("int")
 
-    return _checked_timestamp(nth(date, "-", 3) + 2000, nth(date, "-", 1), nth(date, "-", 2),
+    return checked_timestamp(nth(date, "-", 3) + 2000, nth(date, "-", 1), nth(date, "-", 2),
                               nth(clock, ":", 1), nth(clock, ":", 2), nth(clock, ":", 3))
 
 
@@ -118,7 +118,7 @@ def history_date(text: str | Column = "date_text") -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length).cast("int")
 
-    ts = _checked_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    ts = checked_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
     return F.when(text.rlike(HISTORY_DATE_PATTERN), ts)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultscope.operators.series import number_rows, previous_value, trailing_mean
@@ -127,3 +127,31 @@ def estimate_series(series: DataFrame, keys: list[str], order: list[str | Column
         rows = train_flags(rows, window, ratio)
         train = F.col("is_train")
     return latest_estimates(rows, keys, carry, "trailing_mean", value, train)
+
+
+def running_estimates(windowed_rows: DataFrame, keys: list[str], carry: list[str], day: str,
+                      x: str = "trailing_mean", y: str = "downtime") -> DataFrame:
+    """What ``latest_estimates`` would have said at the end of each day with
+    windowed rows: ``keys``, the day, the last row's ``carry`` columns and ``estimate``.
+
+    Each day's moments are taken once and added up along the days, around the
+    first day's means so that no digits are lost; nothing is fitted anew.
+    """
+    last = F.max_by(F.struct(F.col(x).alias("_x"), *carry), "position")
+    days = windowed_rows.groupBy(*keys, day).agg(
+        *line_aggregates(x, y), F.min(x).alias("_low"), F.max(x).alias("_high"), last.alias("_last"))
+    so_far = Window.partitionBy(*keys).orderBy(day)           # one row per day
+    total = lambda c: F.sum(c).over(so_far)
+    days = (days.withColumn("_x0", F.first("mean_x").over(so_far)).withColumn("_y0", F.first("mean_y").over(so_far))
+            .withColumn("_dx", F.col("mean_x") - F.col("_x0")).withColumn("_dy", F.col("mean_y") - F.col("_y0")))
+    n, dx, dy = F.col("n"), F.col("_dx"), F.col("_dy")
+    summed = days.select(
+        *keys, day, "_last", "_x0", "_y0", total(n).alias("n"), total(n * dx).alias("_sx"), total(n * dy).alias("_sy"),
+        total(n * (F.col("_var_x") + dx * dx)).alias("_sxx"), total(n * (F.col("_cov_xy") + dx * dy)).alias("_sxy"),
+        (F.max("_high").over(so_far) - F.min("_low").over(so_far)).alias("_range"))
+    mx, my = F.col("_sx") / n, F.col("_sy") / n
+    # sums of equal features can differ from zero by rounding; their range cannot
+    var_x = F.least(F.col("_sxx") / n - mx * mx, F.col("_range") * F.col("_range") / 4)
+    return (finish_line(summed.select(*keys, day, "_last", (F.col("_x0") + mx).alias("mean_x"), (F.col("_y0") + my).alias("mean_y"),
+                                      var_x.alias("_var_x"), (F.col("_sxy") / n - mx * my).alias("_cov_xy")))
+            .select(*keys, day, *[F.col(f"_last.{c}").alias(c) for c in carry], fitted_value(F.col("_last._x")).alias("estimate")))

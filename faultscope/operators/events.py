@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time, log_time_prefix, time_from_prefix
+from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time
+from faultscope.operators.log_format import LogFormat
 
 POSITION = ["asset_id", "file_name", "line_no"]
 
@@ -56,10 +57,7 @@ def overwritten_lines(log_lines: DataFrame, error_word: str = ERROR_WORD) -> Dat
             .select(*POSITION, "line", "first_fetched_at", is_fault.alias("is_fault")))
 
 
-def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
-                       resume_word: str = RESUME_WORD,
-                       resume_marker: str = RESUME_SOURCE_MARKER,
-                       all_files: bool = False) -> DataFrame:
+def classify_positions(log_lines: DataFrame, layout: LogFormat = LogFormat(), all_files: bool = False) -> DataFrame:
     """Parse every line of log files and resume sources, once per position.
 
     Returns one row per position of those files with ``first_fetched_at`` and
@@ -67,19 +65,20 @@ def classify_positions(log_lines: DataFrame, error_word: str = ERROR_WORD,
     ``cause`` and, only for error lines lacking a time or a cause,
     ``reject_line`` holding the raw text; ``fetches`` counts its rows.  With
     ``all_files`` every file is kept (lines of other files are not parsed).
+    ``layout`` says how the site writes its lines.
     """
     is_log = is_log_file("file_name")
-    is_source = is_resume_source("file_name", resume_marker)
-    is_error = is_log & contains_word("line", error_word)
-    is_resume = is_source & contains_word("line", resume_word)
+    is_source = is_resume_source("file_name", layout.resume_marker)
+    is_error = is_log & contains_word("line", layout.error_word)
+    is_resume = is_source & contains_word("line", layout.resume_word)
     # First projection: the two regular expressions, once per candidate line.
     kept = log_lines if all_files else log_lines.where(is_log | is_source)
     scanned = kept.select(
         *POSITION, "fetched_at", "line",
         is_error.alias("_error"), is_resume.alias("_resume"),
-        F.when(is_error | is_resume, log_time_prefix("line")).alias("_prefix"),
-        F.when(is_error, fault_tag("line")).alias("_tag"))
-    ts = time_from_prefix("_prefix")
+        F.when(is_error | is_resume, layout.time_text("line")).alias("_prefix"),
+        F.when(is_error, layout.cause("line")).alias("_tag"))
+    ts = layout.time("_prefix")
     parsed = F.struct(
         F.col("_error").alias("is_error"),
         F.col("_resume").alias("is_resume"),

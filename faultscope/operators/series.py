@@ -5,8 +5,8 @@ order.  A plain ``Window.partitionBy(*keys)`` would send a whole series to one
 task, so a series holding a large share of all rows would stall its stage.
 Here positions are computed per ``(keys, time bucket)`` and shifted by the
 row counts of earlier buckets, taken from a small per-bucket table; trailing
-windows are then plain aggregations keyed by position.  Every shuffle is keyed
-by bucket or position, never by the series alone.
+windows run over blocks of positions.  Every shuffle is keyed by bucket, block or
+position, never by the series alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_ROWS = 4096        # of a series in one trailing window; more than any window is long
+
 
 def _order_columns(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -55,18 +57,17 @@ def trailing_mean(df: DataFrame, keys: list[str], value: str, window: int,
     """Add ``out``: the mean of ``value`` over the ``window`` rows before each
     row (positions p-window .. p-1), null unless all of them exist.
 
-    Each row sends its value forward to the next ``window`` positions and the
-    copies are summed per target position: an aggregation, so no series has
-    to sit in one task.
+    A series is cut into blocks of ``BLOCK_ROWS`` positions.  The last
+    ``window`` rows of a block also go to the next one, so each block is a
+    window of its own and no series has to sit in one task.
     """
-    shifted = (df.select(*keys, position, value)
-               .withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(window))))
-               .select(*keys, (F.col(position) + F.col("_step")).alias(position), value))
-    sums = (shifted.groupBy(*keys, position)
-            .agg(F.count(value).alias("_n"), F.sum(value).alias("_s")))
-    return (df.join(sums, on=[*keys, position], how="left")
-            .withColumn(out, F.when(F.col("_n") == window, F.col("_s") / F.lit(float(window))))
-            .drop("_n", "_s"))
+    place = F.col(position) - 1
+    own = F.floor(place / BLOCK_ROWS)
+    last = place % BLOCK_ROWS >= BLOCK_ROWS - window
+    blocks = df.withColumn("_block", F.explode(F.when(last, F.array(own, own + 1)).otherwise(F.array(own))))
+    before = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(-window, -1)
+    mean = F.when(F.count(value).over(before) == window, F.sum(value).over(before) / F.lit(float(window)))
+    return blocks.withColumn(out, mean).where(F.col("_block") == own).drop("_block")
 
 
 def previous_value(df: DataFrame, keys: list[str], value: str, position: str = "position",

@@ -11,6 +11,7 @@ from faultscope.operators.intervals import daily_downtime, merge_intervals
 from faultscope.operators.matching import match_resumes
 from faultscope.plans.logs import closed_incidents, fault_events, incidents
 from faultscope.plans.sql_common import LOG_POSITIONS_CTE
+from faultscope.sources import tables
 
 COOCCURRENCE_MINUTES = 5
 CASCADE_MIN_PAIRS = 3
@@ -38,6 +39,34 @@ def asset_availability_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily_downtime(outage_episodes(spark, root), ["asset_id"])
 
 
+def asset_health_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per asset and day with fetched lines: availability, faults of the last
+    seven days against the seven before, faults open at the day's end, and a
+    score from 0 to 1 that rises with the first and falls with the others.
+
+    Openings and closings are counted per day and summed along the days, so an
+    open fault is never copied to the days it stays open.
+    """
+    found = incidents(spark, root)
+    counts = lambda day, name: found.groupBy("asset_id", day.alias("day")).agg(F.count("*").alias(name)).where("day IS NOT NULL")
+    opened = counts(F.to_date("event_ts"), "opened")
+    closed = counts(F.to_date(F.col("resume_ts") - F.expr("INTERVAL '0.000001' SECOND")), "closed")     # midnight ends a day
+    fetched = (tables.log_lines(spark, root).select("asset_id", F.to_date("fetched_at").alias("day")).distinct()
+               .withColumn("fetched", F.lit(True)))
+    keys = ["asset_id", "day"]
+    days = (fetched.join(opened, keys, "full").join(closed, keys, "full")
+            .withColumn("_d", F.unix_date("day")).fillna(0, ["opened", "closed"]))
+    by_day = Window.partitionBy("asset_id").orderBy("_d")                # one row per day
+    within = lambda first, last: F.coalesce(F.sum("opened").over(by_day.rangeBetween(first, last)), F.lit(0))
+    parts = days.select(*keys, "fetched", (within(-6, 0) - within(-13, -7)).alias("fault_change"),
+                        F.sum(F.col("opened") - F.col("closed")).over(by_day).alias("n_open")).where("fetched")
+    up = asset_availability_daily(spark, root).select(*keys, "availability")
+    change = F.col("fault_change")
+    score = (0.5 * F.col("availability") + 0.25 * (1 - change / (1 + F.abs(change))) / 2 + 0.25 / (1 + F.col("n_open")))
+    return (parts.join(up, keys, "left").fillna(1.0, ["availability"])
+            .select(*keys, "availability", "fault_change", "n_open", score.alias("score")))
+
+
 def mtbf_mttr_by_cause(spark: SparkSession, root: str) -> DataFrame:
     """Mean time between faults and mean time to resume per asset and cause."""
     stats = (incidents(spark, root).groupBy("asset_id", "cause")
@@ -305,3 +334,16 @@ m AS (SELECT asset_id, CAST(day AS DATE) AS day,
 SELECT asset_id, day, sum(mins) AS down_minutes, 1 - sum(mins) / 1440 AS availability
 FROM m WHERE mins > 0 GROUP BY ALL
 """
+
+ASSET_HEALTH_SCORE_SQL = ASSET_AVAILABILITY_DAILY_SQL.replace("\nSELECT asset_id, day, sum(mins)", """,
+up AS (SELECT asset_id, day, sum(mins)""", 1).replace("WHERE mins > 0 GROUP BY ALL", """WHERE mins > 0 GROUP BY ALL),
+days AS (SELECT DISTINCT asset_id, CAST(fetched_at AS DATE) AS day FROM log_lines),
+parts AS (
+  SELECT d.asset_id, d.day, coalesce(any_value(up.availability), 1) AS availability,
+         count(*) FILTER (CAST(event_ts AS DATE) BETWEEN d.day - 6 AND d.day)
+           - count(*) FILTER (CAST(event_ts AS DATE) BETWEEN d.day - 13 AND d.day - 7) AS fault_change,
+         count(*) FILTER (event_ts < d.day + INTERVAL 1 DAY
+                          AND (resume_ts IS NULL OR resume_ts > d.day + INTERVAL 1 DAY)) AS n_open
+  FROM days d LEFT JOIN incident_downtime i USING (asset_id) LEFT JOIN up ON up.asset_id = d.asset_id AND up.day = d.day
+  GROUP BY d.asset_id, d.day)
+SELECT *, availability / 2 + (1 - fault_change / (1 + abs(fault_change))) / 8 + 1 / (1 + n_open) / 4 FROM parts""")

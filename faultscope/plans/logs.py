@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.text import is_log_file, micros_between, minutes_between
 from faultscope.operators import events as ev
+from faultscope.operators.log_format import USUAL_TIME, LogFormat
 from faultscope.operators.matching import match_resumes, resume_candidates as pair_candidates
 from faultscope.operators.templates import mine_templates
 from faultscope.plans.sql_common import LOG_POSITIONS_CTE
@@ -17,6 +18,10 @@ from faultscope.sources.store import materialize
 LATE_AFTER_SECONDS = 3600
 CANDIDATE_HORIZON_HOURS = 24
 
+# Sites that log faults as warnings, tag them with dashes too and may write ISO times.
+WARNING_LOGS = LogFormat(error_word="warn", resume_word="resumed", tag_marks="_-",
+                         time_layouts=(USUAL_TIME, "yyyy-MM-dd HH:mm:ss"))
+
 
 def positions(spark: SparkSession, root: str) -> DataFrame:
     """Classified line positions of log files and resume sources."""
@@ -34,6 +39,12 @@ def incidents(spark: SparkSession, root: str) -> DataFrame:
     return match_resumes(faults, resumes.select("asset_id", "resume_ts"))
 
 
+def custom_log_incidents(spark: SparkSession, root: str, layout: LogFormat = WARNING_LOGS) -> DataFrame:
+    """Every fault in logs of a site's own ``layout``, with its first later resume and downtime."""
+    pos = ev.classify_positions(tables.log_lines(spark, root), layout)
+    return match_resumes(ev.fault_events(pos), ev.resume_events(pos).select("asset_id", "resume_ts"))
+
+
 def closed_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents(spark, root).where(F.col("resume_ts").isNotNull())
 
@@ -232,3 +243,12 @@ daily AS (SELECT asset_id, file_name, CAST(fetched_at AS DATE) AS fetch_day, cou
 SELECT d.asset_id, d.file_name, d.fetch_day, d.rows, coalesce(n.new_positions, 0), d.bytes, d.max_line_chars
 FROM daily d LEFT JOIN new n USING (asset_id, file_name, fetch_day)
 """
+
+# The usual extraction with the words, tags and the second time layout of WARNING_LOGS.
+CUSTOM_LOG_INCIDENTS_SQL = "WITH " + (
+    LOG_POSITIONS_CTE.replace("'error'", "'warn'").replace("'resume'", "'resumed'").replace("[A-Za-z0-9_]", "[A-Za-z0-9_-]")
+    .replace("END AS ts", """
+              WHEN regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( |$)')
+              THEN try_strptime(line[:19], '%Y-%m-%d %H:%M:%S') END AS ts""")) + """
+SELECT * FROM incident_downtime
+"""

@@ -6,10 +6,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultscope.operators import estimate as est
+from faultscope.operators.history import HISTORY_KEYS
 from faultscope.plans import history
 from faultscope.plans.sql_common import HISTORY_READ_CTE
 from faultscope.session import scratch_path
-from faultscope.sources.files import read_history_files, read_report, write_report
+from faultscope.sources.files import (
+    read_history_files,
+    read_history_store,
+    read_report,
+    read_reports,
+    write_report,
+    write_reports,
+)
 
 RECENT = 5
 PAGE_ROWS = 5
@@ -33,9 +42,9 @@ def latest_first(estimates: DataFrame, limit: int) -> DataFrame:
     return estimates.orderBy(F.col("event_ts").desc(), F.col("asset_id").asc(), F.col("cause").asc()).limit(limit)
 
 
-def format_report(estimates: DataFrame) -> DataFrame:
-    """Report rows: the cause, and '<Date> - <estimate>' as text."""
-    return estimates.select("cause", F.concat_ws(" - ", F.col("date_text"), plain_number("estimate"))
+def format_report(estimates: DataFrame, *keys: str) -> DataFrame:
+    """Report rows: the cause, and '<Date> - <estimate>' as text, after ``keys``."""
+    return estimates.select(*keys, "cause", F.concat_ws(" - ", F.col("date_text"), plain_number("estimate"))
                             .alias("downtime"))
 
 
@@ -54,12 +63,31 @@ def recent_estimates(spark: SparkSession, root: str, n: int = RECENT) -> DataFra
 
 def fleet_downtime_report(spark: SparkSession, root: str) -> DataFrame:
     """Per asset, the cause of its most recent estimable fault and the estimate."""
-    est = history.downtime_estimates(spark, root)
+    return newest_per_asset(history.downtime_estimates(spark, root))
+
+
+def newest_per_asset(estimates: DataFrame) -> DataFrame:
+    """Per asset the estimate of its latest fault, ties by cause."""
     order = Window.partitionBy("asset_id").orderBy(F.col("event_ts").desc(), F.col("cause").asc())
-    return (est.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+    return (estimates.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
             .select("asset_id", "cause", "event_ts", "date_text", "estimate"))
 
 
+def report_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """What each asset's report said at the end of every day with history rows,
+    from the rows up to that day only."""
+    rows = history.numbered_history(spark, root).withColumn("day", F.to_date("event_ts"))
+    days = rows.select("asset_id", "day").distinct()
+    estimates = est.running_estimates(est.windowed(rows, HISTORY_KEYS), HISTORY_KEYS, ["event_ts", "downtime"], "day")
+    # of equal times the first cause counts, so the others are dropped before taking the latest
+    first = estimates.groupBy("asset_id", "day", "event_ts").agg(F.min_by(F.struct("cause", "estimate", "downtime"), "cause").alias("_e"))
+    latest = first.groupBy("asset_id", "day").agg(F.max_by(F.struct("event_ts", "_e"), "event_ts").alias("_r"))
+    so_far = Window.partitionBy("asset_id").orderBy("day")     # one row per day
+    return (days.join(latest, ["asset_id", "day"], "left").withColumn("_r", F.last("_r", ignorenulls=True).over(so_far))
+            .where("_r IS NOT NULL")
+            .select("asset_id", "day", "_r._e.cause", "_r.event_ts", "_r._e.estimate", "_r._e.downtime"))
+
+
 def build_report(spark: SparkSession, root: str, path: str) -> DataFrame:
     """The estimate job: history rows to estimates to the one-row report,
     written to ``path`` (overwritten) and returned as read back."""
@@ -75,6 +103,16 @@ def report_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
     return read_report(spark, path)
 
 
+def report_folders(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The estimate job for many plain folders at once: reads the history CSVs
+    under ``folder``, one subfolder per asset, and writes a one-row report for
+    each asset that has an estimable series to its own subfolder of ``path``
+    (overwritten).  Returns the reports read back, with the asset."""
+    estimates = newest_per_asset(history.estimates_from(read_history_store(spark, folder)))
+    write_reports(format_report(estimates, "asset_id"), path)
+    return read_reports(spark, path)
+
+
 def downtime_report(spark: SparkSession, root: str) -> DataFrame:
     """The one-row report of the most recent fault's estimated downtime."""
     return build_report(spark, root, scratch_path(spark, "report"))
@@ -99,3 +137,18 @@ FLEET_DOWNTIME_REPORT_SQL = "WITH " + HISTORY_READ_CTE + """
 SELECT asset_id, cause, event_ts, date_text, estimate FROM history_estimates
 QUALIFY row_number() OVER (PARTITION BY asset_id ORDER BY event_ts DESC, cause) = 1
 """
+
+REPORT_BY_DAY_SQL = "WITH " + HISTORY_READ_CTE + """,
+fits AS (
+  SELECT asset_id, cause, CAST(event_ts AS DATE) AS day, position, event_ts, downtime, trailing_mean AS x,
+         avg(trailing_mean) OVER w AS mx, avg(downtime) OVER w AS my,
+         var_pop(trailing_mean) OVER w AS vx, covar_pop(trailing_mean, downtime) OVER w AS cxy
+  FROM history_win WINDOW w AS (PARTITION BY asset_id, cause ORDER BY position)),
+e AS (SELECT asset_id, day, cause, event_ts, downtime,
+             my + CASE WHEN vx <= 1e-24 * greatest(mx * mx, 1) THEN 0 ELSE cxy / vx END * (x - mx) AS estimate
+      FROM fits QUALIFY row_number() OVER (PARTITION BY asset_id, cause, day ORDER BY position DESC) = 1),
+days AS (SELECT DISTINCT asset_id, CAST(event_ts AS DATE) AS day FROM history_read)
+SELECT d.asset_id, d.day, e.cause, e.event_ts, e.estimate, e.downtime
+FROM days d JOIN e ON e.asset_id = d.asset_id AND e.day <= d.day
+QUALIFY row_number() OVER (PARTITION BY d.asset_id, d.day ORDER BY e.event_ts DESC, e.cause) = 1
+"""

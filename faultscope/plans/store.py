@@ -15,6 +15,7 @@ from faultscope.plans.sql_common import LOG_POSITIONS_CTE
 from faultscope.session import scratch_path
 from faultscope.sources import tables
 from faultscope.sources.store import materialize, read_written, write_parquet
+from faultscope.sources.versions import read_current, replace_table
 
 WINDOW = 5
 
@@ -32,8 +33,27 @@ def merged_history(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_upsert(spark: SparkSession, root: str) -> DataFrame:
     """One row per incident key, closed log incidents replacing stored open
-    faults; the merged table is written as a new version and read back."""
-    return materialize(merged_history(spark, root), scratch_path(spark, "history-merged"))
+    faults; the merged table becomes the history's current version."""
+    return replace_table(merged_history(spark, root), scratch_path(spark, "history-merged"))
+
+
+def correct_history(history_path: str, log_incidents: DataFrame) -> DataFrame:
+    """Repairs the versioned history at ``history_path`` where it contradicts the
+    logs, and returns the rows corrected.  Nothing to correct, no new version."""
+    spark = log_incidents.sparkSession
+    store = read_current(spark, history_path, tables.SCHEMAS["incident_store"])
+    found = materialize(inc.corrections(store, log_incidents), scratch_path(spark, "history-corrections"))
+    if not found.isEmpty():
+        replace_table(inc.corrected(store, found), history_path)
+    return found
+
+
+def history_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Stored incidents whose resume or downtime contradicts the logs, corrected
+    in a new version of the history."""
+    path = scratch_path(spark, "history")
+    replace_table(tables.incident_store(spark, root), path)
+    return correct_history(path, logs.incidents(spark, root))
 
 
 def store_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -185,3 +205,12 @@ FROM closed_incidents c WHERE NOT EXISTS (
   SELECT 1 FROM incident_store s WHERE s.asset_id = c.asset_id AND s.cause = c.cause AND s.event_ts = c.event_ts)
 GROUP BY ALL
 """
+
+HISTORY_CORRECTIONS_SQL = "WITH " + LOG_POSITIONS_CTE + """,
+k AS (SELECT asset_id, cause, event_ts, min(resume_ts) AS resume_ts, min(downtime) AS downtime
+      FROM closed_incidents GROUP BY ALL)
+SELECT incident_id, asset_id, cause, event_ts, s.resume_ts, s.downtime, k.resume_ts, k.downtime
+FROM incident_store s JOIN k USING (asset_id, cause, event_ts)
+WHERE s.resume_ts IS DISTINCT FROM k.resume_ts OR s.downtime IS NULL OR isnan(s.downtime)
+      OR abs(s.downtime - k.downtime) > 1e-6
+"""
