@@ -11,8 +11,9 @@ tokens they share one of their first n - ceil(0.8 n) + 1.  Three orders are used
    shingles are compared in full.
 
 A group of copies costs one node.  Near copies are first compared with the text
-at their centre; those still apart are compared chunk by chunk inside tasks, and
-only what has different centres is listed as pairs.
+at their centre.  Those still apart are dealt into cells such that all holders
+of a token meet in one, and compared there, chunk by chunk inside tasks; only
+links that join groups leave a task, so no list of pairs is ever made.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ from faultscope.session import stored
 
 SHINGLE = 5
 PERCENT = 80
-BUCKET_TOKENS = 3_000_000       # tokens that one task counts
+BUCKET_TOKENS = 750_000         # tokens that one task counts
 COMMON_SHARE = 200              # a token in one of so many sets comes last in the order
-CHUNK = 1000                    # sets of a chunk; a task compares two chunks
+CHUNK_TOKENS = 400_000          # tokens in a chunk of sets; a task compares two chunks
+SAMPLE_BYTES = 2 << 20          # of texts in which a token common in the corpus shows
 SMALL_ROWS = 1_000_000          # tables of ids up to this size are broadcast
 
 
@@ -43,9 +45,9 @@ def _front(n):
     return n - (PERCENT * n + 99) // 100 + 1
 
 
-def _shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+def _shingle_sets(texts: pa.Array, size: int = words.SLICE_BYTES) -> Iterator[tuple[int, list[np.ndarray]]]:
     """First row and the sorted distinct shingles of each text, slice by slice."""
-    for row, _, data, bounds in words.slices(texts):
+    for row, _, data, bounds in words.slices(texts, size):
         data = words.LOWER[data]
         inside, starts = words.word_starts(data, bounds)
         hashes = words.hash_words(data, inside, starts)
@@ -62,7 +64,7 @@ def _set_id(tokens: np.ndarray) -> int:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set id and size per document; on a slice's first row also its frequent tokens."""
     for batch in batches:
-        for row, sets in _shingle_sets(batch.column(1)):
+        for row, sets in _shingle_sets(batch.column(1), SAMPLE_BYTES):
             distinct = {_set_id(s): s for s in sets}
             tokens, counts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
             often = counts >= max(4, len(distinct) // (2 * COMMON_SHARE))
@@ -102,10 +104,21 @@ def _deal(common: np.ndarray, buckets: int):
     return run
 
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all values of a binary column, read in place."""
+    parts = [np.zeros(0, kind)]
+    for chunk in column.chunks:
+        _, offsets, data = chunk.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+        if bounds[1] > bounds[0]:
+            parts.append(np.frombuffer(data, np.uint8)[bounds[0]:bounds[1]].view(kind))
+    return np.concatenate(parts)
+
+
 def _count(rows: pa.Table) -> pa.Table:
     """The tokens of a bucket that more than one set holds, per set, with the number of sets."""
-    join = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-    tokens, owner = join("tokens", np.uint32), np.repeat(join("ids", np.int64), join("sizes", np.uint32))
+    tokens = _joined(rows["tokens"], np.uint32)
+    owner = np.repeat(_joined(rows["ids"], np.int64), _joined(rows["sizes"], np.uint32))
     order = np.lexsort((owner, tokens))
     tokens, owner = tokens[order], owner[order]
     once = np.ones(len(tokens), bool)
@@ -185,40 +198,72 @@ def _centres(postings: DataFrame) -> DataFrame:
             .groupBy("set_id").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")))
 
 
+class _Fronts:
+    """The tokens that each set of a tile has at the front of one order."""
+
+    def __init__(self, tokens: list[np.ndarray]):
+        sizes = np.array([len(t) for t in tokens])
+        self.starts = np.cumsum(sizes) - sizes
+        self.codes = np.unique(np.concatenate(tokens), return_inverse=True)[1]
+        self.ends = self.starts + sizes
+        self.held = np.zeros(len(self.codes) + 1, np.int32)
+
+    def shared(self, k: int, others: np.ndarray) -> np.ndarray:
+        """How many of its tokens set ``k`` shares with each of ``others``."""
+        own = self.codes[self.starts[k]:self.ends[k]]
+        self.held[own] = 1
+        sizes = self.ends[others] - self.starts[others]
+        first = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[others] - first, sizes)
+        found = np.add.reduceat(self.held[self.codes[at]], first)
+        self.held[own] = 0
+        return found
+
+
 def _link_tile(key: tuple, rows: pa.Table) -> pa.Table:
-    """Links between sets of different groups in a tile of two chunks."""
-    first, second = key[1].as_py(), key[2].as_py()
+    """Links that join the groups of sets in a tile of two chunks.  Sets are compared
+    in full only where they share a front token under all three orders."""
     ids, group, chunk = (rows[c].to_numpy() for c in ("set_id", "group", "chunk"))
-    sizes = np.array([len(x) // 8 for x in rows["tokens"].to_pylist()])
-    codes = np.unique(np.frombuffer(b"".join(rows["tokens"].to_pylist()), np.uint64), return_inverse=True)[1]
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    held = np.zeros(codes.max() + 1, np.int32)
-    names, counts = np.unique(group, return_counts=True)
-    largest = names[counts.argmax()]                    # its members need not be compared with each other
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["tokens"]]
+    sizes = np.array([len(x) for x in sets])
+    orders = [_Fronts([np.array(x.as_py(), np.int64) for x in rows["front"]]),
+              _Fronts([x[:_front(len(x))] for x in sets]), _Fronts([x[len(x) - _front(len(x)):] for x in sets])]
+    whole = _Fronts(sets)
+    names, group, counts = np.unique(group, return_inverse=True, return_counts=True)
     a, b = [], []
-    for k in np.flatnonzero(group != largest):
-        own = codes[starts[k]:starts[k] + sizes[k]]
-        held[own] = 1
-        both = np.add.reduceat(held[codes], starts)
-        held[own] = 0
-        like = (100 * both >= PERCENT * (sizes + sizes[k] - both)) & (group != group[k])
-        like &= (chunk != chunk[k]) if first != second else True
-        a += [ids[k]] * int(like.sum())
-        b.append(ids[like])
-    b = np.concatenate(b) if b else np.zeros(0, np.int64)
-    return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())}).group_by(["a", "b"]).aggregate([])
-
-
-def _around_centres(apart: DataFrame, centres: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Links between sets of different groups that have the same centre."""
-    members = apart.select("set_id", "group").distinct().join(centres, "set_id")
-    chunks = members.groupBy("centre").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"),
-                                           F.min("group").alias("l"), F.max("group").alias("h")).where("l < h")
-    tiles = (members.join(chunks, "centre").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
+    # the largest group's members need not be compared with each other
+    for k in np.flatnonzero(group != counts.argmax()):
+        near = 100 * np.minimum(sizes, sizes[k]) >= PERCENT * np.maximum(sizes, sizes[k])
+        others = np.flatnonzero(near & (group != group[k]) & ((chunk != chunk[k]) | (key[1] == key[2])))
+        for order in orders:
+            if len(others):
+                others = others[order.shared(k, others) > 0]
+        if len(others):
+            both = whole.shared(k, others)
+            others = others[100 * both >= PERCENT * (sizes[others] + sizes[k] - both)]
+        joined, first = np.unique(group[others], return_index=True)
+        a += [ids[k]] * len(first)
+        b += ids[others[first]].tolist()
+        group[np.isin(group, joined)] = group[k]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _within_cells(apart: DataFrame, centres: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Links between sets of different groups that share a token of ``apart``.
+
+    A token's holders meet in the cell of the centre that most sets have among
+    theirs, so the tokens of a large group lead to one cell or few."""
+    sizes = centres.groupBy("centre").agg(F.count("*").alias("sets"))
+    homes = centres.join(sizes, "centre").select("set_id", F.struct("sets", "centre").alias("home"))
+    cells = apart.join(homes, "set_id").groupBy("token").agg(F.max("home")["centre"].alias("cell"))
+    members = stored(apart.join(cells, "token").groupBy("cell", "set_id", "group").agg(
+        F.first("n").alias("n"), F.collect_list("token").alias("front")), "cells")
+    chunks = members.groupBy("cell").agg(F.ceil(F.sum("n") / CHUNK_TOKENS).cast("int").alias("chunks"))
+    tiles = (members.join(chunks, "cell").withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select("set_id", "group", "centre", "chunk", F.least("chunk", "other").alias("first"),
-                     F.greatest("chunk", "other").alias("second")))
-    return tiles.join(tokens, "set_id").groupBy("centre", "first", "second").applyInArrow(_link_tile, "a bigint, b bigint")
+             .select("set_id", "group", "front", "cell", "chunk", F.least("chunk", "other").alias("low"),
+                     F.greatest("chunk", "other").alias("high")))
+    return tiles.join(tokens, "set_id").groupBy("cell", "low", "high").applyInArrow(_link_tile, "a bigint, b bigint")
 
 
 def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -229,16 +274,6 @@ def _apart(postings: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(rows.join(mixed, "token"), "apart")
 
 
-def _pairs(apart: DataFrame, centres: DataFrame) -> DataFrame:
-    """All pairs of sets of different groups and centres that share a token and are near enough in size."""
-    apart = stored(apart.join(centres, "set_id"), "apart")
-    other = apart.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("to"),
-                         F.col("centre").alias("around"))
-    return apart.withColumnRenamed("set_id", "a").join(other, "token").where(
-        (F.col("group") < F.col("to")) & (F.col("centre") != F.col("around"))
-        & (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))).select("a", "b").distinct()
-
-
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): ``n_shingles``, the size of
     its set of five-word shingles in lower case, and ``component_id``, the
@@ -281,14 +316,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     tokens = stored(_by_id(named, wanted, "doc_id").select("doc_id", "text").mapInArrow(
         _tokens, "set_id bigint, tokens binary").dropDuplicates(["set_id"]), "tokens")
 
-    # first each set with its centre, then the groups around a centre that are still apart, then the rest
+    # first each set with its centre, then what is still apart cell by cell
     centres = stored(_centres(apart), "centres")
     stars = centres.where("set_id <> centre").select(F.col("set_id").alias("a"), F.col("centre").alias("b"))
     links = stored(_verified(stars, tokens), "links")
     apart = _apart(apart, component_links(links, "a", "b"))
-    links = links.union(stored(_around_centres(apart, centres, tokens), "links"))
-    apart = _apart(apart, component_links(links, "a", "b"))
-    links = links.union(stored(_verified(stored(_pairs(apart, centres), "pairs"), tokens), "links"))
+    links = links.union(stored(_within_cells(apart, centres, tokens), "links"))
     groups = component_links(links, "a", "b")
 
     ids = (sets.select("set_id", "doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
