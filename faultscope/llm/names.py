@@ -1,4 +1,4 @@
-"""Given names by gender and script, and words that are no names though capitalised."""
+"""Given names by gender and script, and capitalised words that make the words before them no person."""
 
 from __future__ import annotations
 
@@ -50,7 +50,13 @@ NO_SURNAMES = """A An And Are As At But By Can Did Do Does For From Had Has Have
     Al Como Con Del El Ella Ellos Las Los No Para Pero Por Se Si Sin Su Una Y Yo
     А Без В Во Где Для До Его Если За И Из Или Их К Как На Не Но О Об Он Она Они От По При С Со Так То Что Это Я
     Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March July August September October November December
-    Mr Mrs Ms Miss Dr Prof Professor Herr Frau""".split()
+    Mr Mrs Ms Miss Dr Prof Professor Herr Frau
+    Academy Airport Application Arena Avenue Award Awards Bay Beach Boulevard Bridge Building Castle Cathedral Center Centre Church City
+    Clinic College Council County Court Creek Declaration District Falls Festival Foundation Gallery Garden Gardens Harbor Harbour Highway
+    Hospital Hotel Institute Island Islands Junction Lake Library Memorial Mountain Mountains Museum Observatory Office Park Peninsula
+    Port Prison Program Programme Proposal Province Public Railway Region River Road School Square Stadium State Station Street Terminal
+    Theatre Theater Tower Township Tunnel University Valley Village Zoo
+    Allee Bahnhof Brücke Flughafen Gasse Kirche Krankenhaus Platz Schule Straße Universität Aéroport Gare Aeropuerto Estación""".split()
 
 
 def any_of(words: list[str] | tuple[str, ...]) -> str:

@@ -11,6 +11,8 @@ alone still points to the same person.  All of it runs as DataFrame expressions.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -155,6 +157,12 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                          else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def private_documents(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+def surrogate_key() -> str:
+    """The secret named by the environment variable ``SURROGATE_KEY``, which gives
+    the same surrogates in every run, or else one made for this run."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
     """All documents with surrogates for their personal data."""
-    return replace_entities(documents(spark, root), key)
+    return replace_entities(documents(spark, root), key or surrogate_key())

@@ -60,3 +60,16 @@ def test_persons_keep_one_surrogate_by_any_name(spark):
     assert new[4] == rows[3][1]
     m = re.fullmatch(rf"{word} {word} и {word}, {word} \w'\w+'s", new[5])
     assert m and m[2] == m[3] != "Смирнова" and m[1] in surrogates.GIVEN_NAMES[2] and "Neil" not in new[5]
+
+
+def test_places_and_papers_are_no_persons(spark):
+    text = "From Victoria Station past Charlotte Airport to Jordan River. Grant Application and Florence Cathedral."
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert surrogates.replace_entities(docs, "k").first().text == text
+
+
+def test_the_key_comes_from_the_caller(monkeypatch):
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert surrogates.surrogate_key() != surrogates.surrogate_key()
+    monkeypatch.setenv("SURROGATE_KEY", "made up")
+    assert surrogates.surrogate_key() == "made up"
