@@ -155,3 +155,13 @@ def running_estimates(windowed_rows: DataFrame, keys: list[str], carry: list[str
     return (finish_line(summed.select(*keys, day, "_last", (F.col("_x0") + mx).alias("mean_x"), (F.col("_y0") + my).alias("mean_y"),
                                       var_x.alias("_var_x"), (F.col("_sxy") / n - mx * my).alias("_cov_xy")))
             .select(*keys, day, *[F.col(f"_last.{c}").alias(c) for c in carry], fitted_value(F.col("_last._x")).alias("estimate")))
+
+
+def next_values(series: DataFrame, keys: list[str], time_col: str, value: str = "downtime", window: int = 5) -> DataFrame:
+    """The value each series' line expects next, from the mean of its last
+    ``window`` values: ``keys, forecast``; shorter series have no row."""
+    numbered = with_positions(series, keys, [time_col], time_col)
+    last = (numbered.where(F.col("position") > F.col("series_rows") - window)
+            .groupBy(*keys).agg(F.avg(value).alias("_next_x")))
+    return (fit_lines(windowed(numbered, keys, value, window), keys, y=value).join(last, on=keys)
+            .select(*keys, fitted_value("_next_x").alias("forecast")))

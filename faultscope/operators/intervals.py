@@ -41,6 +41,22 @@ def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "event_t
                     "n_incidents", "n_causes"))
 
 
+def overlap_counts(intervals: DataFrame, start: str = "start_ts", end: str = "end_ts", bucket_unit: str = "DAY") -> DataFrame:
+    """How many intervals hold at each moment: one row ``start_ts, end_ts, n`` per
+    longest stretch with the same count of at least one.
+
+    Beginnings and ends are added up per time first, so a time at which as many
+    begin as end changes nothing; the running sum then goes day by day.
+    """
+    change = F.explode(F.array(F.struct(F.col(start).alias("end_ts"), F.lit(1).alias("_change")),
+                               F.struct(F.col(end).alias("end_ts"), F.lit(-1).alias("_change"))))
+    times = (intervals.select(change.alias("_c")).select("_c.*").groupBy("end_ts").agg(F.sum("_change").alias("_change"))
+             .where(F.col("_change") != 0).withColumn("_bucket", F.date_trunc(bucket_unit, "end_ts")))
+    counted = prefix_aggregate(times, [], "_bucket", ["end_ts"], "_change", "sum", "n")
+    return (prefix_aggregate(counted, [], "_bucket", ["end_ts"], "end_ts", "max", "start_ts")
+            .where(F.col("n") > 0).select("start_ts", "end_ts", F.col("n").cast("bigint")))
+
+
 def daily_downtime(episodes: DataFrame, keys: list[str], start: str = "start_ts",
                    end: str = "end_ts") -> DataFrame:
     """Minutes of each day covered by episodes, clipped at midnight, and the

@@ -14,10 +14,14 @@ from faultscope.functions.text import is_history_file, is_log_file, minutes_betw
 from faultscope.operators.events import POSITION, first_fetch, is_resume_source
 from faultscope.session import scratch_path
 from faultscope.sources import tables
-from faultscope.sources.files import read_log_files
-from faultscope.sources.store import read_written, write_parquet
+from faultscope.sources.day_store import change_days, merge_files, read_days
+from faultscope.sources.files import read_fetched_files, read_log_files
+from faultscope.sources.store import materialize, write_parquet
+from faultscope.sources.versions import replace_table
 
 MAX_PATTERNS = 10_000
+STORE_SCHEMA = ("asset_id string, file_name string, line_no bigint, line string, "
+                "first_fetched_at timestamp_ntz, snapshot_day date, snapshot_label string")
 
 
 def load_patterns(log_types: DataFrame) -> list[tuple[int, str]]:
@@ -81,18 +85,61 @@ def snapshot_lines(lines: DataFrame, patterns: list[tuple[int, str]]) -> DataFra
 
 
 def ingest(lines: DataFrame, patterns: list[tuple[int, str]], store_path: str) -> DataFrame:
-    """Add the positions that the store at ``store_path`` lacks, partitioned
-    by day, and return the store.  A stored position keeps its text and first
-    fetch time, so a run on other files of the same day, on a later fetch or on
-    the same input again changes no stored line."""
-    schema = ("asset_id string, file_name string, line_no bigint, line string, "
-              "first_fetched_at timestamp_ntz, snapshot_label string, snapshot_day date")
-    new, stored = snapshot_lines(lines, patterns), read_written(lines.sparkSession, store_path, schema)
-    if stored is not None:
-        new = new.join(stored.select(*POSITION), on=POSITION, how="left_anti")
-    write_parquet(new, store_path, partition_by=["snapshot_day"], mode="append")
-    return (lines.sparkSession.read.schema(schema).parquet(store_path)
-            .select(*POSITION, "line", "first_fetched_at", "snapshot_day", "snapshot_label"))
+    """Add the positions that the store at ``store_path`` lacks, kept by day, and
+    return the store.
+
+    A stored position keeps its text and first fetch time, so a run on a later
+    fetch or on the same input again changes nothing.  Where ``lines`` hold an
+    earlier fetch of it, that one takes its place, and only the days that lose
+    or gain such lines are written anew.
+    """
+    spark, found = lines.sparkSession, snapshot_lines(lines, patterns)
+    stored = read_days(spark, store_path, STORE_SCHEMA)
+    known = stored.select(*POSITION, F.col("first_fetched_at").alias("_known_at"), F.col("snapshot_day").alias("_known_day"))
+    news = materialize(found.join(known, on=POSITION, how="left")
+                       .where(F.col("_known_at").isNull() | (F.col("first_fetched_at") < F.col("_known_at"))),
+                       scratch_path(spark, "new-lines"))
+    corrected = news.where(F.col("_known_day").isNotNull())
+    days = [r[0] for r in corrected.select("_known_day").distinct().collect()]
+    rows = news.select(*stored.columns)
+    if days:
+        rows = rows.unionByName(stored.where(F.col("snapshot_day").isin(days))
+                                .join(corrected.select(*POSITION), on=POSITION, how="left_anti"))
+    change_days(rows, store_path, "snapshot_day", replaced=days)
+    return read_days(spark, store_path, STORE_SCHEMA)
+
+
+def ingest_listed(spark: SparkSession, src: str, listing: DataFrame, patterns: list[tuple[int, str]],
+                  store_path: str, outcomes_path: str) -> DataFrame:
+    """Store the lines of fetched log files and account for each file listed.
+
+    ``listing`` comes from ``list_fetched_files`` over the same ``src``.  A file is
+    ``stored`` with all its lines, or ``damaged`` or ``missing`` with none and the
+    reason; the others go on.  The outcomes become the current version of the table
+    at ``outcomes_path``.  Every run tries all files again, so one that failed is
+    stored as soon as it is whole.
+    """
+    file = ["asset_id", "file_name"]
+    chosen = is_log_file("file_name") & matches_any(patterns)
+    read = materialize(read_fetched_files(spark, src, chosen), scratch_path(spark, "fetched-lines"))
+    ends = read.where(F.col("line_no").isNull()).select(*file, "n_lines", "problem")
+    gone, damaged = F.col("n_lines").isNull(), F.col("problem").isNotNull()
+    outcomes = replace_table(
+        listing.where(chosen).select(*file).distinct().join(ends, on=file, how="left")
+        .select(*file, F.when(gone, "missing").when(damaged, "damaged").otherwise("stored").alias("outcome"),
+                F.when(gone | damaged, 0).otherwise(F.col("n_lines")).cast("bigint").alias("n_lines"),
+                F.when(gone, "gone or unreadable when it was to be read").otherwise(F.col("problem")).alias("reason")),
+        outcomes_path)
+    whole = outcomes.where(F.col("outcome") == "stored").select(*file)
+    ingest(read.where(F.col("line_no").isNotNull()).join(whole, on=file, how="left_semi"), patterns, store_path)
+    return outcomes
+
+
+def merge_store_files(spark: SparkSession, store_path: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files that frequent runs leave in the line store: per day
+    its lines and its data files before and after.  Rows stay as they are."""
+    return (merge_files(spark, store_path, STORE_SCHEMA, "snapshot_day", POSITION, target_bytes)
+            .withColumnRenamed("n_rows", "n_lines"))
 
 
 def _fetched_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -210,12 +257,4 @@ def ingest_log_files(spark: SparkSession, src: str, patterns: list[tuple[int, st
     """Ingest raw log files copied as ``<src>/<asset>/<file>``: keep the
     selected log files and store their lines by day.  The copy time of each
     file stands for its fetch time; unreadable files are skipped."""
-    skip = ("spark.sql.files.ignoreMissingFiles", "spark.sql.files.ignoreCorruptFiles")
-    before = {name: spark.conf.get(name) for name in skip}
-    for name in skip:
-        spark.conf.set(name, "true")
-    try:
-        return ingest(read_log_files(spark, src), patterns, store_path)
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return ingest(read_log_files(spark, src, skip_unreadable=True), patterns, store_path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.text import epoch_micros, from_epoch_micros, minutes_between, subsystem
 from faultscope.operators.graph import connected_components
-from faultscope.operators.intervals import daily_downtime, merge_intervals
+from faultscope.operators.intervals import daily_downtime, merge_intervals, overlap_counts
 from faultscope.operators.matching import match_resumes
 from faultscope.plans.logs import closed_incidents, fault_events, incidents
 from faultscope.plans.sql_common import LOG_POSITIONS_CTE
@@ -34,6 +34,11 @@ def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
     return merge_intervals(closed_incidents(spark, root), ["asset_id"])
 
 
+def fleet_outage_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many assets were down at the same time, at every moment with at least one."""
+    return overlap_counts(outage_episodes(spark, root)).withColumnRenamed("n", "n_down")
+
+
 def asset_availability_daily(spark: SparkSession, root: str) -> DataFrame:
     """Minutes down per asset and day, and the share of the day it was up."""
     return daily_downtime(outage_episodes(spark, root), ["asset_id"])
@@ -324,6 +329,13 @@ episodes AS (
 
 OUTAGE_EPISODES_SQL = "WITH " + LOG_POSITIONS_CTE + _EPISODES_CTE + "SELECT * FROM episodes"
 
+FLEET_OUTAGE_OVERLAP_SQL = "WITH " + LOG_POSITIONS_CTE + _EPISODES_CTE + """,
+t AS (SELECT start_ts AS ts FROM episodes UNION SELECT end_ts FROM episodes),
+n AS (SELECT ts, (SELECT count(*) FROM episodes e WHERE e.start_ts <= t.ts AND t.ts < e.end_ts) AS n_down FROM t),
+c AS (SELECT * FROM n QUALIFY n_down IS DISTINCT FROM lag(n_down) OVER (ORDER BY ts))
+SELECT * FROM (SELECT ts AS start_ts, lead(ts) OVER (ORDER BY ts) AS end_ts, n_down FROM c) WHERE n_down > 0
+"""
+
 ASSET_AVAILABILITY_DAILY_SQL = "WITH " + LOG_POSITIONS_CTE + _EPISODES_CTE + """,
 d AS (SELECT asset_id, start_ts, end_ts,
              unnest(generate_series(CAST(start_ts AS DATE), CAST(end_ts AS DATE), INTERVAL 1 DAY)) AS day

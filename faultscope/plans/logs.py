@@ -9,6 +9,7 @@ from faultscope.functions.text import is_log_file, micros_between, minutes_betwe
 from faultscope.operators import events as ev
 from faultscope.operators.log_format import USUAL_TIME, LogFormat
 from faultscope.operators.matching import match_resumes, resume_candidates as pair_candidates
+from faultscope.operators.precursors import fault_precursors as count_precursors, timed_lines
 from faultscope.operators.templates import mine_templates
 from faultscope.plans.sql_common import LOG_POSITIONS_CTE
 from faultscope.session import scratch_path
@@ -170,6 +171,13 @@ def message_templates(spark: SparkSession, root: str) -> DataFrame:
     return mine_templates(log_lines_read(spark, root))
 
 
+def fault_precursors(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of log message in the half hour before each cause's faults, against
+    the same half hour a week earlier.  Both sides use the lines parsed once."""
+    lines = materialize(timed_lines(tables.log_lines(spark, root)), scratch_path(spark, "timed-lines"))
+    return count_precursors(lines)
+
+
 # Reference SQL (DuckDB) for the log jobs.
 FAULT_EVENTS_SQL = "WITH " + LOG_POSITIONS_CTE + "SELECT * FROM fault_events"
 RESUME_EVENTS_SQL = "WITH " + LOG_POSITIONS_CTE + "SELECT * FROM resume_events"
@@ -252,3 +260,20 @@ CUSTOM_LOG_INCIDENTS_SQL = "WITH " + (
               THEN try_strptime(line[:19], '%Y-%m-%d %H:%M:%S') END AS ts""")) + """
 SELECT * FROM incident_downtime
 """
+
+FAULT_PRECURSORS_SQL = "WITH " + LOG_POSITIONS_CTE + r""",
+msg AS (
+  SELECT asset_id, ts, trim(regexp_replace(regexp_extract(regexp_replace(
+           CASE WHEN contains(substr(line, strpos(line, ' ') + 1), ' ')
+                THEN substr(line, strpos(line, ' ') + 1 + strpos(substr(line, strpos(line, ' ') + 1), ' ')) ELSE '' END,
+           '\([^()]*\)', '', 'g'), '^[^0-9]*'), '[ \t\r\n]+', ' ', 'g')) AS kind
+  FROM parsed WHERE file_name LIKE '%.log' AND ts IS NOT NULL AND NOT (is_error AND cause IS NOT NULL)),
+f AS (SELECT row_number() OVER () AS id, cause, asset_id, event_ts FROM fault_events
+      JOIN (SELECT asset_id, min(ts) AS first FROM msg GROUP BY ALL) USING (asset_id)
+      WHERE event_ts - INTERVAL 7 DAY - INTERVAL 30 MINUTE >= first),
+hits AS (
+  SELECT cause, kind, id, d FROM f, (VALUES (0), (7)) v(d), msg m
+  WHERE m.asset_id = f.asset_id AND m.ts < event_ts - to_days(d) AND m.ts >= event_ts - to_days(d) - INTERVAL 30 MINUTE)
+SELECT cause, kind, any_value(n_faults), count(DISTINCT CASE WHEN d = 0 THEN id END), count(DISTINCT CASE WHEN d = 7 THEN id END)
+FROM hits JOIN (SELECT cause, count(*) AS n_faults FROM f GROUP BY ALL) USING (cause) GROUP BY cause, kind
+"""

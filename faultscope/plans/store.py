@@ -75,11 +75,15 @@ def incident_store_validation(spark: SparkSession, root: str) -> DataFrame:
     return materialize(failing, scratch_path(spark, "history-quarantine"))
 
 
+def measured(history: DataFrame) -> DataFrame:
+    """Closed incidents with a downtime; those without one (null or NaN) are
+    dropped before windowing, as history rows are."""
+    return history.where(F.col("resume_ts").isNotNull() & F.nanvl("downtime", F.lit(None)).isNotNull())
+
+
 def estimates_from_history(history: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Latest-downtime estimates from a merged incident history.  Closed rows
-    without a downtime (null or NaN) are dropped before windowing, as history rows are."""
-    closed = history.where(F.col("resume_ts").isNotNull() & F.nanvl("downtime", F.lit(None)).isNotNull())
-    return (est.estimate_series(closed, ["asset_id", "cause"], ["event_ts"], "event_ts", ["event_ts"],
+    """Latest-downtime estimates from a merged incident history."""
+    return (est.estimate_series(measured(history), ["asset_id", "cause"], ["event_ts"], "event_ts", ["event_ts"],
                                 window=window)
             .select("asset_id", "cause", F.col("event_ts").alias("last_event_ts"), "estimate"))
 
@@ -89,6 +93,17 @@ def incident_estimates(spark: SparkSession, root: str) -> DataFrame:
     return estimates_from_history(merged_history(spark, root))
 
 
+def open_fault_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How long each asset that is down now is expected to stay down in all, by
+    its cause's history; faults that the stored history knows as closed are left out."""
+    keys = ["asset_id", "cause"]
+    closed = tables.incident_store(spark, root).where(F.col("resume_ts").isNotNull()).select(*keys, "event_ts")
+    waiting = logs.open_faults(spark, root).join(closed, on=[*keys, "event_ts"], how="left_anti")
+    expected = est.next_values(measured(merged_history(spark, root)), keys, "event_ts", window=WINDOW)
+    return (waiting.join(expected, on=keys, how="left")
+            .select(*ev.POSITION, "cause", "event_ts", "open_minutes", "forecast"))
+
+
 def history_vs_log_causes(spark: SparkSession, root: str) -> DataFrame:
     """Downtime count and mean per asset and cause, from logs and from the store."""
     keys = ["asset_id", "cause"]
@@ -156,7 +171,7 @@ upsert AS (
 
 INCIDENT_UPSERT_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + "SELECT * FROM upsert"
 
-INCIDENT_ESTIMATES_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + """,
+_MODELS_CTE = """,
 pos AS (SELECT *, row_number() OVER (PARTITION BY asset_id, cause ORDER BY event_ts) AS position,
                count(*) OVER (PARTITION BY asset_id, cause) AS n
         FROM upsert WHERE resume_ts IS NOT NULL AND downtime IS NOT NULL AND NOT isnan(downtime)),
@@ -168,10 +183,24 @@ m AS (SELECT asset_id, cause, avg(x) AS mx, avg(downtime) AS my,
              CASE WHEN var_pop(x) <= 1e-24 * greatest(avg(x) * avg(x), 1) THEN 0.0
                   ELSE covar_pop(x, downtime) / var_pop(x) END AS slope
       FROM win GROUP BY asset_id, cause)
+"""
+
+INCIDENT_ESTIMATES_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + _MODELS_CTE + """
 SELECT w.asset_id, w.cause, w.event_ts AS last_event_ts, m.my + m.slope * (w.x - m.mx) AS estimate
 FROM win w JOIN m USING (asset_id, cause) WHERE w.position = w.n
 """
 
+OPEN_FAULT_FORECAST_SQL = "WITH " + LOG_POSITIONS_CTE + _UPSERT_CTE + _MODELS_CTE + """,
+recent AS (SELECT asset_id, cause, avg(downtime) AS x FROM pos WHERE position > n - 5 GROUP BY ALL)
+SELECT f.asset_id, f.file_name, f.line_no, f.cause, f.event_ts,
+       date_diff('microsecond', f.event_ts, (SELECT max(fetched_at) FROM log_lines)) / 6e7 AS open_minutes,
+       m.my + m.slope * (r.x - m.mx) AS forecast
+FROM incident_downtime f LEFT JOIN m USING (asset_id, cause) LEFT JOIN recent r USING (asset_id, cause)
+WHERE f.resume_ts IS NULL AND NOT EXISTS (
+  SELECT 1 FROM incident_store s WHERE s.asset_id = f.asset_id AND s.cause = f.cause AND s.event_ts = f.event_ts
+                                   AND s.resume_ts IS NOT NULL)
+"""
+
 STORE_DUPLICATES_SQL = """
 SELECT asset_id, cause, event_ts, count(*) AS copies, min(stored_at), max(stored_at),
        count(DISTINCT downtime), bool_or(resume_ts IS NULL)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -29,11 +30,15 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, schema: str | StructType, base: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None if nothing was written there yet; any
-    other failure to read it is raised."""
+    other failure to read it is raised.  ``base`` is the folder whose subfolders
+    name partition columns, if that is not ``path``."""
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.sources.store import read_written, write_parquet
@@ -18,20 +18,26 @@ from faultscope.sources.store import read_written, write_parquet
 COMMIT_SCHEMA = "version bigint, folder string"
 
 
-def _latest(spark: SparkSession, path: str):
-    commits = read_written(spark, path + "/commits", COMMIT_SCHEMA)
-    return None if commits is None else commits.orderBy(F.col("version").desc(), "folder").first()
+def latest_commit(spark: SparkSession, path: str, schema: str = COMMIT_SCHEMA) -> Row | None:
+    """The row of the last commit under ``path``; None before the first."""
+    commits = read_written(spark, path + "/commits", schema)
+    return None if commits is None else commits.orderBy(F.col("version").desc(), commits.columns[1]).first()
+
+
+def write_commit(spark: SparkSession, path: str, commit: tuple, schema: str = COMMIT_SCHEMA) -> None:
+    """Add a commit, as one file that appears by a single rename."""
+    write_parquet(spark.createDataFrame([commit], schema).coalesce(1), path + "/commits", mode="append")
 
 
 def current_version(spark: SparkSession, path: str) -> int:
     """The number of the table's current version; 0 before the first."""
-    latest = _latest(spark, path)
+    latest = latest_commit(spark, path)
     return latest["version"] if latest else 0
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The current version of the table at ``path``; None before the first."""
-    latest = _latest(spark, path)
+    latest = latest_commit(spark, path)
     return spark.read.schema(schema).parquet(f"{path}/{latest['folder']}") if latest else None
 
 
@@ -42,5 +48,5 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     version = current_version(spark, path) + 1
     folder = f"versions/{version}-{uuid.uuid4().hex[:12]}"
     write_parquet(rows, f"{path}/{folder}")
-    write_parquet(spark.createDataFrame([(version, folder)], COMMIT_SCHEMA).coalesce(1), path + "/commits", mode="append")
+    write_commit(spark, path, (version, folder))
     return spark.read.schema(rows.schema).parquet(f"{path}/{folder}").select(*rows.columns)
