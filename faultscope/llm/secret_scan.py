@@ -1,6 +1,6 @@
 """Secrets in texts, found through an index of the letter triples their patterns need.
 
-Each rule is a regular expression.  From its mandatory text comes a Boolean
+Each rule is a regular expression.  From the pattern itself comes a Boolean
 query over trigrams: alternatives, each a set of trigrams that must all occur.
 The index holds postings for those trigrams only, so it stays small.  A
 document is scanned by a rule when the postings satisfy one alternative; a rule
@@ -16,37 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.llm.corpus import documents
+from faultscope.llm.trigrams import mandatory_trigrams
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``needs`` are texts of which any match holds at least one, in either case
-    with ``(?i``; matches whose group ``group`` is shorter than ``least`` are dropped."""
+    """Matches of ``pattern`` whose group ``group`` is shorter than ``least`` are dropped."""
     name: str
     pattern: str
-    needs: tuple[str, ...] = ()
     group: int = 0
     least: int = 0
 
 
 RULES = (
-    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("password", "passwd", "secret", "token", "apikey", "api_key"), 2, 8),
-    Rule("access", r"AKIA[A-Z0-9]+", ("akia",), 0, 16),
+    Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", ("private key",)),
-    Rule("bearer_web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", ("eyj",)),
-    Rule("prefixed_key", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})",
-         ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-", "sk_live_")),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("bearer_web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("prefixed_key", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
 )
 BASE = ("assign", "access", "hex")
 
 
-def trigram_query(rule: Rule) -> list[list[str]]:
-    """Alternatives of trigrams (lower case) of which one must occur whole; none for a rule to scan fully."""
-    return [sorted({text[k:k + 3] for k in range(len(text) - 2)}) for text in rule.needs]
-
-
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings: per document row, those of ``trigrams`` its text holds in either case."""
     held = [F.when(F.contains(F.col("lowered"), F.lit(t)), F.lit(t)) for t in trigrams]
@@ -81,7 +73,7 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Null and empty texts have no spans.  Repeated rows and null ids are scanned
     like any other; other columns are not read.
     """
-    queries = [trigram_query(r) for r in rules]
+    queries = [mandatory_trigrams(r.pattern) for r in rules]
     wanted = sorted({t for q in queries for alternative in q for t in alternative})
     indexed = trigram_index(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), wanted)
     found = []
