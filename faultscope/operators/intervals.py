@@ -3,7 +3,7 @@ grouping faults into bursts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions.text import micros_between, minutes_between
@@ -72,20 +72,31 @@ def daily_downtime(episodes: DataFrame, keys: list[str], start: str = "start_ts"
             .withColumn("availability", 1 - F.col("down_minutes") / F.lit(MINUTES_PER_DAY)))
 
 
+def fault_times(faults: DataFrame, keys: list[str], ts: str = "event_ts", label: str = "cause") -> DataFrame:
+    """The smallest bursts: one row per time with faults, with their number and causes."""
+    return (faults.groupBy(*keys, F.col(ts).alias("start_ts"))
+            .agg(F.count(F.lit(1)).alias("n_faults"), F.collect_set(label).alias("causes"))
+            .withColumn("end_ts", F.col("start_ts")))
+
+
+def join_bursts(parts: DataFrame, keys: list[str], gap_minutes: int | Column = 10, bucket_unit: str = "DAY") -> DataFrame:
+    """Join bursts, no two of which overlap, unless ``gap_minutes`` quiet minutes lie between them."""
+    parts = parts.withColumn("_bucket", F.date_trunc(bucket_unit, "start_ts"))
+    prev = prefix_aggregate(parts, keys, "_bucket", ["start_ts"], "end_ts", "max", "_prev")
+    gap = micros_between("_prev", "start_ts")
+    quiet = F.lit(gap_minutes).cast("bigint") * F.lit(60_000_000)
+    marked = prev.withColumn("_new", F.when(gap.isNull() | (gap >= quiet), 1).otherwise(0))
+    marked = prefix_aggregate(marked, keys, "_bucket", ["start_ts"], "_new", "sum", "_burst", inclusive=True)
+    return (marked.groupBy(*keys, "_burst")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.sum("n_faults").cast("bigint").alias("n_faults"),
+                 F.array_distinct(F.flatten(F.collect_list("causes"))).alias("causes"))
+            .drop("_burst"))
+
+
 def bursts(faults: DataFrame, keys: list[str], ts: str = "event_ts", gap_minutes: int = 10,
            label: str = "cause", bucket_unit: str = "DAY") -> DataFrame:
     """Group faults into bursts separated by at least ``gap_minutes`` quiet
     minutes.  Faults at the same time are reduced to one row first."""
-    per_time = (faults.groupBy(*keys, F.col(ts).alias("_t"))
-                .agg(F.count(F.lit(1)).alias("_n"), F.collect_set(label).alias("_labels"))
-                .withColumn("_bucket", F.date_trunc(bucket_unit, "_t")))
-    prev = prefix_aggregate(per_time, keys, "_bucket", ["_t"], "_t", "max", "_prev")
-    gap = micros_between("_prev", "_t")
-    marked = prev.withColumn("_new", F.when(gap.isNull() | (gap >= F.lit(gap_minutes * 60_000_000)), 1)
-                             .otherwise(0))
-    marked = prefix_aggregate(marked, keys, "_bucket", ["_t"], "_new", "sum", "_burst", inclusive=True)
-    return (marked.groupBy(*keys, "_burst")
-            .agg(F.min("_t").alias("start_ts"), F.max("_t").alias("end_ts"),
-                 F.sum("_n").cast("bigint").alias("n_faults"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_labels")))).cast("bigint").alias("n_causes"))
-            .select(*keys, "start_ts", "end_ts", "n_faults", "n_causes"))
+    joined = join_bursts(fault_times(faults, keys, ts, label), keys, gap_minutes, bucket_unit)
+    return joined.select(*keys, "start_ts", "end_ts", "n_faults", F.size("causes").cast("bigint").alias("n_causes"))

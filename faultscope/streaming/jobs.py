@@ -7,7 +7,7 @@ to ``DataStreamWriter.trigger``: ``{"processingTime": "1 minute"}`` for the
 scheduled refresh, ``{"availableNow": True}`` to drain what has arrived.
 
 A micro-batch either adds to a table under its batch number or rewrites the
-partitions (asset or day) it touches, so replaying a batch gives the same tables.
+days it touches, so replaying a batch gives the same tables.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.operators.events import POSITION
 from faultscope.operators.incidents import upsert_history
-from faultscope.operators.intervals import bursts
+from faultscope.operators.intervals import fault_times, join_bursts
 from faultscope.plans.fleet import COOCCURRENCE_MINUTES, cooccurring_pairs
 from faultscope.plans.report import plain_number
 from faultscope.plans.store import estimates_from_history
@@ -36,9 +36,9 @@ from faultscope.streaming.sources import LATENESS, use_rocksdb_state
 DEDUP_SCHEMA = "asset_id string, file_name string, line_no bigint, first_fetched_at timestamp_ntz, line string"
 EVENT_SCHEMA = ("asset_id string, file_name string, line_no bigint, is_fault boolean, is_resume boolean, "
                 "ts timestamp_ntz, cause string")
-HOURLY_TABLE_SCHEMA = "window_start timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
-FAULT_TABLE_SCHEMA = "file_name string, line_no bigint, cause string, event_ts timestamp_ntz, asset_id string"
-BURST_SCHEMA = "start_ts timestamp_ntz, end_ts timestamp_ntz, n_faults bigint, n_causes bigint, asset_id string"
+HOURLY_SCHEMA = "asset_id string, window_start timestamp_ntz, n_faults bigint, n_causes bigint, day date"
+BURST_SCHEMA = ("asset_id string, start_ts timestamp_ntz, end_ts timestamp_ntz, n_faults bigint, causes array<string>, "
+                "gap_minutes int, day date")
 INCIDENT_SCHEMA = matching.FAULT_SCHEMA + ", resume_ts timestamp_ntz, downtime double"
 DAILY_SCHEMA = ("asset_id string, cause string, n_incidents bigint, total_downtime double, "
                 "max_downtime double, day date")
@@ -72,15 +72,6 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if table is None else table
 
 
-def _replace_partitions(df: DataFrame, path: str, staging: str, partition_col: str) -> None:
-    """Rewrite the partitions of ``path`` present in ``df``.  ``df`` may read
-    ``path`` itself, so it is staged first."""
-    # A replayed batch rewrites the staging copy its first attempt made.
-    write_parquet(df, staging, mode="overwrite")
-    staged = df.sparkSession.read.schema(df.schema).parquet(staging)
-    write_parquet(staged, path, partition_by=[partition_col], dynamic=True)
-
-
 # line positions -------------------------------------------------------------
 
 def start_line_dedup(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -107,56 +98,52 @@ def read_events(spark: SparkSession, out: str) -> DataFrame:
     return faults.unionByName(resumes)
 
 
-def _fault_table_step(out: str, derive):
-    """Batch step: add the batch's new fault positions to the fault table
-    (partitioned by asset) and rebuild ``derive``'s table for touched assets."""
-    faults_path = out + "/faults"
+# faults by day ----------------------------------------------------------------
 
+def _fault_days_step(out: str, name: str, derive: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Batch step: add the batch's faults to those kept by day, and derive the
+    table ``name`` anew for the days that gained some.
+
+    A day holds all assets, so the number of files does not grow with the fleet."""
     def step(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new = (df.where("is_fault").groupBy(*POSITION)
-               .agg(F.min_by(F.struct("cause", "ts"), "fetched_at").alias("_p"))
-               .select("file_name", "line_no", "_p.cause", F.col("_p.ts").alias("event_ts"), "asset_id"))
-        touched = new.select("asset_id").distinct()
-        old = _read(spark, faults_path, FAULT_TABLE_SCHEMA).join(touched, "asset_id", "left_semi")
-        known = old.select(*POSITION)
-        merged = old.unionByName(new.join(known, POSITION, "left_anti"))
-        _replace_partitions(merged, faults_path, f"{out}/_staging/faults-{batch_id}", "asset_id")
-        current = _read(spark, faults_path, FAULT_TABLE_SCHEMA).join(touched, "asset_id", "left_semi")
-        for name, table in derive(current).items():
-            _replace_partitions(table, f"{out}/{name}", f"{out}/_staging/{name}-{batch_id}", "asset_id")
+        new = df.where("is_fault").select("asset_id", "cause", F.col("ts").alias("event_ts"), F.to_date("ts").alias("day"))
+        write_batch(new.repartition("day"), batch_id, out + "/faults", ["day"])
+        faults = lambda batches, since=None: matching.read_changes(spark, out + "/faults", FAULT_LOG_SCHEMA, batches, since)
+        days = [r["day"] for r in faults(F.col("batch_id") == batch_id).select("day").distinct().collect()]     # one per calendar day
+        if days:
+            table = derive(faults(F.col("batch_id") <= batch_id, min(days)).where(F.col("day").isin(days)))
+            write_parquet(table.repartition("day"), f"{out}/{name}", partition_by=["day"], dynamic=True)
     return step
 
 
 def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Fault positions and causes per asset and hour of fault time; a late
     line updates its hour whenever it arrives."""
-    def derive(faults: DataFrame) -> dict:
-        counts = (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
-        return {"hourly": counts.select("window_start", "n_faults", "n_causes", "asset_id")}
+    def derive(faults: DataFrame) -> DataFrame:
+        return (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"), "day")
+                .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
     return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "update",
-                  _written_first(out, _fault_table_step(out, derive)))
+                  _fault_days_step(out, "hourly", derive))
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, out + "/hourly", HOURLY_TABLE_SCHEMA).select("asset_id", "window_start", "n_faults",
-                                                                     "n_causes")
-
+    return _read(spark, out + "/hourly", HOURLY_SCHEMA).select("asset_id", "window_start", "n_faults", "n_causes")
 
-# bursts ---------------------------------------------------------------------
 
 def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap_minutes: int = 10) -> StreamingQuery:
-    """Fault bursts per asset, recomputed for the assets a batch touches."""
-    def derive(faults: DataFrame) -> dict:
-        grouped = bursts(faults, ["asset_id"], gap_minutes=gap_minutes)
-        return {"bursts": grouped.select("start_ts", "end_ts", "n_faults", "n_causes", "asset_id")}
+    """Fault bursts per asset.  The bursts within each day are kept current;
+    ``read_bursts`` joins those that go on past midnight."""
+    def derive(faults: DataFrame) -> DataFrame:
+        of = ["asset_id", "day"]
+        return join_bursts(fault_times(faults, of), of, gap_minutes).withColumn("gap_minutes", F.lit(gap_minutes))
     return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "update",
-                  _written_first(out, _fault_table_step(out, derive)))
+                  _fault_days_step(out, "bursts", derive))
 
 
 def read_bursts(spark: SparkSession, out: str) -> DataFrame:
-    return _read(spark, out + "/bursts", BURST_SCHEMA).select("asset_id", "start_ts", "end_ts", "n_faults", "n_causes")
+    joined = join_bursts(_read(spark, out + "/bursts", BURST_SCHEMA), ["asset_id"], F.col("gap_minutes"))
+    return joined.select("asset_id", "start_ts", "end_ts", "n_faults", F.size("causes").cast("bigint").alias("n_causes"))
 
 
 # matched incidents and what is built on them --------------------------------

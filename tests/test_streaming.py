@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from faultscope.operators import events as ev
 from faultscope.operators.incidents import upsert_history
+from faultscope.operators.intervals import bursts
 from faultscope.operators.matching import match_resumes
 from faultscope.plans.store import estimates_from_history
 from faultscope.sources.tables import SCHEMAS
@@ -149,6 +150,33 @@ def test_cause_pairs_add_up_over_batches(spark, tmp_path):
     assert jobs.read_new_pairs(spark, out).select("batch_id").distinct().count() == 4
 
 
+def test_hours_and_bursts_follow_late_faults_past_midnight(spark, tmp_path):
+    # made-up faults of two assets every few minutes around midnight, in fetches that split the bursts
+    rng = random.Random(5)
+    night = T0.replace(hour=22)
+    faults = [(rng.choice("ab"), night + dt.timedelta(seconds=rng.randrange(4 * 3600)), f"C_{rng.randrange(4)}") for _ in range(120)]
+    table = [(a, "g.log", n, T0 + dt.timedelta(days=2, minutes=n // 30), f"{stamp(t)} ERROR ({c}) x") for n, (a, t, c) in enumerate(faults)]
+    parts = [*(table[k:k + 40] for k in range(0, 120, 40)), table[:50]]
+    (tmp_path / "hours").mkdir(), (tmp_path / "bursts").mkdir()
+    hours, lines = replay(spark, tmp_path / "hours", jobs.start_hourly_counts, parts)
+    found = ev.fault_events(ev.classify_positions(lines))
+    want = found.groupBy("asset_id", F.date_trunc("HOUR", "event_ts")).agg(F.count("*"), F.countDistinct("cause"))
+    assert rows(jobs.read_hourly_counts(spark, hours)) == rows(want)
+    out, _ = replay(spark, tmp_path / "bursts", jobs.start_bursts, parts)
+    want = rows(bursts(found, ["asset_id"]))
+    assert rows(jobs.read_bursts(spark, out)) == want
+    assert any(start.date() < end.date() for _, start, end, *_ in want)
+
+
+@pytest.mark.parametrize("start", [jobs.start_bursts])
+def test_files_of_fault_tables_do_not_grow_with_the_fleet(spark, tmp_path, start):
+    # made-up faults of 60 assets on one day
+    faults = [(f"a{n}", "g.log", 1, T0 + dt.timedelta(days=1), f"{stamp(T0)} ERROR (C_1) x") for n in range(60)]
+    out, _ = replay(spark, tmp_path, start, [faults])
+    written = [p for p in (tmp_path / "out").rglob("part-*.parquet")]
+    assert 2 <= len(written) <= 4
+
+
 def test_stream_dedup_keeps_first_fetch(spark, tmp_path):
     out, table = replay(spark, tmp_path, jobs.start_line_dedup, batches())
     assert rows(jobs.read_line_dedup(spark, out)) == rows(ev.first_fetch(table))
