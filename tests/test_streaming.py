@@ -168,7 +168,7 @@ def test_hours_and_bursts_follow_late_faults_past_midnight(spark, tmp_path):
     assert any(start.date() < end.date() for _, start, end, *_ in want)
 
 
-@pytest.mark.parametrize("start", [jobs.start_bursts])
+@pytest.mark.parametrize("start", [jobs.start_hourly_counts, jobs.start_bursts])
 def test_files_of_fault_tables_do_not_grow_with_the_fleet(spark, tmp_path, start):
     # made-up faults of 60 assets on one day
     faults = [(f"a{n}", "g.log", 1, T0 + dt.timedelta(days=1), f"{stamp(T0)} ERROR (C_1) x") for n in range(60)]
