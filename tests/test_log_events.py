@@ -138,6 +138,15 @@ def test_log_text_round_trip_and_raw_files(spark, tmp_path):
         [("unit+7", "unit-a.log", i + 1, t) for i, t in enumerate(UNIT_A)], key=lambda r: [str(x) for x in r])
 
 
+def test_stored_files_do_not_grow_with_the_log_files(spark, tmp_path):
+    # lines made up for the test: 80 log files with odd names, a few lines each
+    lines = spark.createDataFrame([(f"a/{n % 9}", f"unit={n} +.log", k, f'{k} "x", \\ {n}') for n in range(80) for k in (1, 2, 3)],
+                                  "asset_id string, file_name string, line_no bigint, line string")
+    write_log_store(lines, str(tmp_path / "store"))
+    assert len(list((tmp_path / "store").rglob("part-*"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows(read_log_store(spark, str(tmp_path / "store")).select(*lines.columns)) == rows(lines)
+
+
 def test_durations_ignore_session_time_zone(spark):
     from faultscope.functions.text import epoch_micros, from_epoch_micros, minutes_between
 
