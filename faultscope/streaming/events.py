@@ -1,9 +1,10 @@
 """Streaming extraction: line dedup, fault and resume events.
 
 The input is fetched log lines in fetch order, in micro-batches of any size.
-One state row per line position (RocksDB-backed) is kept for good: a position is
-passed on once, in the batch that brings it, by its earliest fetch there.  No
-later copy counts, and no line is too late.
+Which line positions were seen is kept for good: a position is passed on once, in
+the batch that brings it, by its earliest fetch there.  No later copy counts, and
+no line is too late.  Line dedup keeps a state row per position (RocksDB-backed);
+events, a few among many lines, are looked up in a table of seen lines, one bit each.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 from faultscope.functions.text import contains_word, fault_tag, is_log_file, log_time_prefix, time_from_prefix
 from faultscope.operators.events import ERROR_WORD, POSITION, RESUME_WORD, is_resume_source
+from faultscope.sources.store import read_written, write_parquet
+
+BLOCK = ["asset_id", "file_name", "block"]          # 64 lines of a file
+SEEN_SCHEMA = "asset_id string, file_name string, block bigint, bits bigint, batch_id bigint"
 
 
 def _new_positions(rows: DataFrame, values: list[str]) -> DataFrame:
@@ -54,8 +59,26 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_tag").alias("cause"))
 
 
-def first_fetch_events(lines: DataFrame) -> DataFrame:
-    """Streaming, update mode: each fault and resume position once, parsed
-    from its first fetch, however late it arrives."""
+def new_events(lines: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The fault and resume positions that micro-batch ``batch_id`` is the first to
+    bring, each parsed from its earliest fetch there, however late it arrives.
+
+    The table at ``seen`` gets a bit for every new line, under the batch's number,
+    so running a batch again replaces what its first attempt wrote.
+    """
+    block, bit = F.shiftright("line_no", 6).alias("block"), F.expr("shiftleft(1L, int(line_no & 63))")
     read = lines.where(is_log_file("file_name") | is_resume_source("file_name"))
-    return _new_positions(parse_lines(read), ["is_fault", "is_resume", "ts", "cause"]).where("is_fault or is_resume")
+    values = F.struct("is_fault", "is_resume", "ts", "cause")
+    events = (parse_lines(read).groupBy(*POSITION)
+              .agg(F.min("fetched_at").alias("fetched_at"), F.min_by(values, "fetched_at").alias("_first"))
+              .select(*POSITION, "fetched_at", "_first.*").where("is_fault or is_resume"))
+    marks = read.groupBy("asset_id", "file_name", block).agg(F.bit_or(bit).alias("bits"))
+    log = read_written(lines.sparkSession, seen, SEEN_SCHEMA) if batch_id else None
+    if log is not None:
+        known = log.where(F.col("batch_id") < batch_id).groupBy(*BLOCK).agg(F.bit_or("bits").alias("_known"))
+        marks = (marks.join(known, BLOCK, "left").withColumn("bits", F.expr("bits & ~coalesce(_known, 0L)"))
+                 .where("bits <> 0").drop("_known"))
+        events = (events.withColumn("block", block).join(known, BLOCK, "left")
+                  .where((F.coalesce("_known", F.lit(0)).bitwiseAND(bit)) == 0).drop("block", "_known"))
+    write_parquet(marks, f"{seen}/batch_id={batch_id}", mode="overwrite")
+    return events.select(*POSITION, "fetched_at", "is_fault", "is_resume", "ts", "cause")

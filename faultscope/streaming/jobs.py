@@ -56,9 +56,17 @@ def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str,
             .trigger(**trigger).foreachBatch(batch_fn).start())
 
 
+def _start_on_events(lines: DataFrame, name: str, out: str, checkpoint: str, trigger: dict,
+                     step: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Runs ``step`` on the new fault and resume positions of each batch, retried once."""
+    def batch(df: DataFrame, batch_id: int) -> None:
+        step(sev.new_events(df, batch_id, out + "/_seen"), batch_id)
+    return _start(lines, name, checkpoint, trigger, "append", with_retry(batch))
+
+
 def _written_first(out: str, step: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Writes the batch's events down before ``step`` reads them several times,
-    since each reading would run the stateful part of the query again."""
+    since each reading would parse the lines again."""
     def run(df: DataFrame, batch_id: int) -> None:
         path = f"{out}/events/batch_id={batch_id}"
         write_parquet(df, path, mode="overwrite")
@@ -85,8 +93,8 @@ def read_line_dedup(spark: SparkSession, out: str) -> DataFrame:
 
 def start_events(lines: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Fault and resume positions, each emitted once, parsed from its first fetch."""
-    events = sev.first_fetch_events(lines).select(*POSITION, "is_fault", "is_resume", "ts", "cause")
-    return _start(events, "events", checkpoint, trigger, "update", batch_log_sink(out))
+    sink = batch_log_sink(out)
+    return _start_on_events(lines, "events", out, checkpoint, trigger, lambda df, batch_id: sink(df.drop("fetched_at"), batch_id))
 
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
@@ -123,8 +131,7 @@ def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, trigger: di
     def derive(faults: DataFrame) -> DataFrame:
         return (faults.groupBy("asset_id", F.date_trunc("HOUR", "event_ts").alias("window_start"), "day")
                 .agg(F.count(F.lit(1)).alias("n_faults"), F.countDistinct("cause").alias("n_causes")))
-    return _start(sev.first_fetch_events(lines), "hourly-fault-counts", checkpoint, trigger, "update",
-                  _fault_days_step(out, "hourly", derive))
+    return _start_on_events(lines, "hourly-fault-counts", out, checkpoint, trigger, _fault_days_step(out, "hourly", derive))
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -137,8 +144,7 @@ def start_bursts(lines: DataFrame, out: str, checkpoint: str, trigger: dict, gap
     def derive(faults: DataFrame) -> DataFrame:
         of = ["asset_id", "day"]
         return join_bursts(fault_times(faults, of), of, gap_minutes).withColumn("gap_minutes", F.lit(gap_minutes))
-    return _start(sev.first_fetch_events(lines), "fault-bursts", checkpoint, trigger, "update",
-                  _fault_days_step(out, "bursts", derive))
+    return _start_on_events(lines, "fault-bursts", out, checkpoint, trigger, _fault_days_step(out, "bursts", derive))
 
 
 def read_bursts(spark: SparkSession, out: str) -> DataFrame:
@@ -155,7 +161,7 @@ def start_matches(lines: DataFrame, out: str, checkpoint: str, trigger: dict, *s
         changes = matching.match_batch(df, batch_id, out)
         for step in steps:
             step(df.sparkSession, changes, batch_id)
-    return _start(sev.first_fetch_events(lines), "incidents", checkpoint, trigger, "update", with_retry(_written_first(out, batch)))
+    return _start_on_events(lines, "incidents", out, checkpoint, trigger, _written_first(out, batch))
 
 
 def start_incidents(lines: DataFrame, out: str, checkpoint: str, trigger: dict,
@@ -224,7 +230,7 @@ def start_cooccurrence(lines: DataFrame, out: str, checkpoint: str, trigger: dic
                  .agg(F.sum("weight").alias("n_pairs"), F.max("last_ts").alias("last_ts")))
         write_batch(pairs, batch_id, out + "/pairs")
         write_batch(new.withColumn("day", F.to_date("event_ts")).repartition("day"), batch_id, out + "/faults", ["day"])
-    return _start(sev.first_fetch_events(lines), "cause-pairs", checkpoint, trigger, "update", _written_first(out, step))
+    return _start_on_events(lines, "cause-pairs", out, checkpoint, trigger, _written_first(out, step))
 
 
 def read_new_pairs(spark: SparkSession, out: str) -> DataFrame:

@@ -199,3 +199,13 @@ def test_stream_events_take_each_position_once_by_its_first_fetch(spark, tmp_pat
     jobs.start_events(line_stream(spark, landing, 1), out, cp, DRAIN).awaitTermination()
     got = jobs.read_events(spark, out).select("kind", "file_name", "line_no", "cause", "ts")
     assert rows(got) == [("fault", "couch.log", 1, "CP_1", T0), ("fault", "gantry.log", 2, "GNT_2", T0)]
+
+
+def test_seen_lines_take_a_bit_each(spark, tmp_path):
+    # made-up lines of one file, fetched anew as it grows; every tenth is a fault
+    fetch = lambda n, length: [("a", "g.log", k, T0 + dt.timedelta(days=n), f"{stamp(T0)} {'ERROR (C_1)' if k % 10 == 0 else 'INFO'} x")
+                               for k in range(length)]
+    out, _ = replay(spark, tmp_path, jobs.start_events, [fetch(1, 100), fetch(2, 300), fetch(3, 300)], stop=1)
+    assert sorted(r["line_no"] for r in jobs.read_events(spark, out).collect()) == list(range(0, 300, 10))
+    seen = spark.read.parquet(out + "/_seen").select("batch_id", "block", F.bit_count("bits").alias("n")).collect()
+    assert len(seen) == 6 and sum(r["n"] for r in seen) == 300
