@@ -175,3 +175,16 @@ def test_overwritten_lines(spark):
     lines = spark.createDataFrame(rows, "asset_id string, file_name string, line_no bigint, fetched_at timestamp_ntz, line string")
     got = {(r.line_no, r.line, r.first_fetched_at, r.is_fault) for r in ev.overwritten_lines(lines).collect()}
     assert got == {(1, fault, day(7), True), (1, plain + " ", day(9), False)}
+
+
+def test_candidate_pairs_are_compared_by_number(spark, capsys):
+    # made-up times at both ends of the horizon
+    at = lambda seconds, micros=0: dt.datetime(2025, 3, 30) + dt.timedelta(seconds=seconds, microseconds=micros)
+    faults = spark.createDataFrame([("a", 1, at(5, 1))], "asset_id string, line_no int, event_ts timestamp_ntz")
+    resumes = spark.createDataFrame([("a", at(5, 1)), ("a", at(5, 2)), ("a", at(7205, 1)), ("a", at(7205, 2)), ("b", at(9))],
+                                    "asset_id string, resume_ts timestamp_ntz")
+    pairs = resume_candidates(faults, resumes, 2)
+    assert sorted((r["resume_ts"], r["gap_minutes"]) for r in pairs.collect()) == [(at(5, 2), 1 / 60_000_000), (at(7205, 1), 120.0)]
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("INTERVAL" in line.upper() for line in joins)
