@@ -4,11 +4,12 @@ import datetime as dt
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultscope.plans import collection
 from faultscope.sources import tables
 from faultscope.sources.day_store import change_days, read_days, unused_folders
-from faultscope.sources.files import list_fetched_files
+from faultscope.sources.files import list_fetched_files, read_fetched_files
 
 ALL_LOGS = [(1, "log")]
 
@@ -66,6 +67,23 @@ def test_each_source_file_has_an_outcome(spark, tmp_path):
     assert second[-1][2] == "line 19999\r"
 
 
+def test_many_small_files_take_few_tasks_and_no_partition_columns(spark, tmp_path):
+    for n in range(600):
+        folder = tmp_path / f"asset_id={n % 7:03}/file_name=f{n}%25.log"
+        folder.mkdir(parents=True)
+        (folder / "copy").write_bytes(b"line\n" * (n % 3 + 1))
+    listed = list_fetched_files(spark, str(tmp_path))
+    assert {(r.asset_id, r.file_name, r.size) for r in listed.collect()} == {
+        (f"{n % 7:03}", f"f{n}%.log", 5 * (n % 3 + 1)) for n in range(600)}
+    assert listed.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    # Spark's time to find partition columns grows with the square of the folders
+    scan = listed._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.relation().partitionSchema().isEmpty()
+    read = read_fetched_files(spark, str(tmp_path), F.col("file_name") == "f5%.log")
+    assert [(r.asset_id, r.line_no, r.n_lines) for r in read.collect()] == [
+        ("005", 1, None), ("005", 2, None), ("005", 3, None), ("005", None, 3)]
+
+
 @pytest.mark.parametrize("target", [1 << 20, 150_000])
 def test_merged_files_hold_the_same_lines(spark, tmp_path, target):
     path = str(tmp_path / "store")
